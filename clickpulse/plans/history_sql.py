@@ -102,3 +102,10 @@ SELECT r.source_file, r.row_count, r.lines, r.row_count - r.lines AS reread,
 FROM rows_read r JOIN parsed l USING (source_file)
 GROUP BY r.source_file, r.row_count, r.lines
 """
+
+# Each distinct non-empty landed line once, as a keyless message.
+REPUBLISH_BACKFILL_LINES = r"""
+SELECT NULL::BLOB AS key, encode(value) AS value
+FROM (SELECT DISTINCT source_file, line_no, value FROM click_lines)
+WHERE value <> ''
+"""

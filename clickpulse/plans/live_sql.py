@@ -227,3 +227,15 @@ SELECT topic, "partition", messages, messages / sum(messages) OVER (PARTITION BY
        n_rows - messages AS repeated_rows
 FROM per_partition
 """
+
+# The eight all-time counters over distinct live clicks, as long rows.
+CLICK_COUNTERS = MESSAGE_CLICKS_CTE + r"""
+SELECT 'day' AS counter, dayname(click_time) AS key1, NULL::VARCHAR AS key2, count(*)::BIGINT AS click_count FROM clicks GROUP BY 2
+UNION ALL SELECT 'hour', hour(click_time)::VARCHAR, NULL, count(*) FROM clicks GROUP BY 2
+UNION ALL SELECT 'month', monthname(click_time), NULL, count(*) FROM clicks GROUP BY 2
+UNION ALL SELECT 'country_city', country, city, count(*) FROM clicks GROUP BY 2, 3
+UNION ALL SELECT 'week', weekofyear(click_time)::VARCHAR, NULL, count(*) FROM clicks GROUP BY 2
+UNION ALL SELECT 'day_of_year', dayofyear(click_time)::VARCHAR, NULL, count(*) FROM clicks GROUP BY 2
+UNION ALL SELECT 'day_of_month', day(click_time)::VARCHAR, NULL, count(*) FROM clicks GROUP BY 2
+UNION ALL SELECT 'year', year(click_time)::VARCHAR, NULL, count(*) FROM clicks GROUP BY 2
+"""

@@ -46,7 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job-owned tables.
 
     Reads ``spark.checkpoint.dir`` from the session (falling back to the
-    SparkContext checkpoint folder). Jobs that write serving tables or stream
+    SparkContext checkpoint folder, and, when neither is set, to a folder under
+    the warehouse directory). Jobs that write serving tables or stream
     checkpoints put them under it, so they survive the loss of any executor.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
@@ -54,10 +55,10 @@ def shared_dir(spark: SparkSession) -> str:
         path = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = path.get() if path.isDefined() else None
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(HDFS, S3 or another cluster file system) before running this job"
-        )
+        # Unset: use a folder under the warehouse, which a cluster keeps on shared storage.
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
