@@ -32,18 +32,31 @@ def split_fields(line: Column | str) -> Column:
     """Split at every comma and drop trailing empty fields.
 
     An empty line gives one empty field and a line of only commas gives none,
-    as on the JVM. ``\\z`` (not ``$``) anchors the trailing-comma strip so that a
-    final carriage return stays a field of its own.
+    as on the JVM. Trailing commas are trimmed (so a final carriage return stays
+    a field of its own) and the split on one literal character takes the JVM's
+    fast path, without a regular expression.
     """
     line = _col(line)
-    stripped = F.regexp_replace(line, r",+\z", "")
-    return (
-        F.when(line.isNull(), F.lit(None))
-        .when(line.rlike(r"^,+\z"), F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, ",", -1))
+    trimmed = F.rtrim(line, F.lit(","))
+    return F.when((trimmed == "") & (line != ""), F.array().cast("array<string>")).otherwise(
+        F.split(trimmed, ",", -1)
     )
 
 
+def leading_fields(line: Column | str, n: int = 3) -> Column:
+    """The first ``n`` fields of a line (the rest stays in field ``n``), without trimming.
+
+    The first fields of a line are the same whether or not trailing empty fields
+    are dropped, so readers of fields 0 to 2 need no trimming.
+    """
+    return F.split(_col(line), ",", n + 1)
+
+
+def has_fields(line: Column | str, n: int = 3) -> Column:
+    """True when at least ``n`` fields remain after trailing empty fields are dropped."""
+    return F.size(F.split(F.rtrim(_col(line), F.lit(",")), ",", n + 1)) >= n
+
+
 def field(fields: Column | str, index: int) -> Column:
     """Field ``index`` (0-based) of a split line, null when absent."""
     return F.get(_col(fields), index)
@@ -54,10 +67,17 @@ def time_text(line: Column | str) -> Column:
     return F.substring_index(_col(line), ",", 1)
 
 
+def is_lenient_time(text: Column | str) -> Column:
+    """True when the text starts with a time the lenient reader accepts."""
+    return _col(text).rlike(LENIENT_TIME_PREFIX)
+
+
 def _time_parts(text: Column) -> list[Column]:
+    # The leading time is matched once; its six numbers are the digit runs of the
+    # match (none when there is no match, so every part is then null).
     prefix = F.regexp_extract(text, LENIENT_TIME_PREFIX, 0)
-    parts = F.split(prefix, "[- :]", 6)
-    return [prefix] + [F.get(parts, i).cast("int") for i in range(6)]
+    numbers = F.regexp_extract_all(prefix, F.lit("[0-9]+"), 0)
+    return [F.get(numbers, i).cast("int") for i in range(6)]
 
 
 def _lenient_date(year: Column, month: Column, day: Column) -> Column:
@@ -70,18 +90,18 @@ def lenient_timestamp(text: Column | str) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss`` leniently into a UTC timestamp; null if unreadable.
 
     ``2026-02-30 00:00:00`` is March 2, hour 33 is 09:00 of the next day, and
-    ``2026-3-2 9:5:7`` or ``... 09:05:07.250`` read as whole seconds.
+    ``2026-3-2 9:5:7`` or ``... 09:05:07.250`` read as whole seconds. Without a
+    match every part is null, and so is the result.
     """
-    prefix, year, month, day, hour, minute, second = _time_parts(_col(text))
+    year, month, day, hour, minute, second = _time_parts(_col(text))
     days = F.unix_date(_lenient_date(year, month, day)).cast("long")
-    seconds = days * 86400 + hour * 3600 + minute * 60 + second
-    return F.when(prefix != "", F.timestamp_seconds(seconds))
+    return F.timestamp_seconds(days * 86400 + hour * 3600 + minute * 60 + second)
 
 
 def strict_time_ok(text: Column | str) -> Column:
     """True only for exact zero-padded ``yyyy-MM-dd HH:mm:ss`` naming a real instant."""
     text = _col(text)
-    _, year, month, day, hour, minute, second = _time_parts(text)
+    year, month, day, hour, minute, second = _time_parts(text)
     in_range = (
         month.between(1, 12)
         & hour.between(0, 23)

@@ -8,8 +8,8 @@ fields 1 and 2, unchanged (names with commas are cut by the split and stay cut).
 Both sources may hold copies: the same (topic, partition, offset) or the same
 (source_file, line_no) means the same row. Copies are removed on the narrowest
 projection that the caller needs, after parsing and filtering, so the shuffle that
-removes them carries only a few small columns; the partial (map-side) aggregate of
-``dropDuplicates`` drops copies inside each task before anything is shuffled.
+removes them carries only a few small columns; the partial (map-side) hash
+aggregate of ``distinct`` drops copies inside each task before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -28,24 +28,41 @@ REASON_TOO_FEW_FIELDS = "too_few_fields"
 REASON_BAD_TIME = "bad_time"
 
 
+def is_click(line: Column | str) -> Column:
+    """True when a line is a click: three fields remain and field 0 reads as a time.
+
+    Made of cheap tests only (a trim, a one-character split and one match), so it
+    can be pushed into the scan stage without repeating the time arithmetic.
+    """
+    line = F.col(line) if isinstance(line, str) else line
+    head = wire.field(wire.leading_fields(line), 0)
+    return F.coalesce(wire.has_fields(line) & wire.is_lenient_time(head), F.lit(False))
+
+
 def parsed_columns(line: Column | str) -> list[Column]:
     """``click_time, country, city`` and ``reason`` (null for a click) of a text line."""
     line = F.col(line) if isinstance(line, str) else line
-    fields = wire.split_fields(line)
-    click_time = wire.lenient_timestamp(wire.field(fields, 0))
-    reason = (
-        F.when(line.isNull() | (line == ""), F.lit(REASON_EMPTY))
-        .when(F.size(fields) < 3, F.lit(REASON_TOO_FEW_FIELDS))
-        .when(click_time.isNull(), F.lit(REASON_BAD_TIME))
-    )
+    fields = wire.leading_fields(line)
+    head = wire.field(fields, 0)
+    reason = malformed_reason(line)
     return [
-        click_time.alias("click_time"),
+        wire.lenient_timestamp(head).alias("click_time"),
         wire.field(fields, 1).alias("country"),
         wire.field(fields, 2).alias("city"),
         reason.alias("reason"),
     ]
 
 
+def click_columns(line: Column | str) -> list[Column]:
+    """``click_time, country, city`` of a line already known to be a click."""
+    fields = wire.leading_fields(line)
+    return [
+        wire.lenient_timestamp(wire.field(fields, 0)).alias("click_time"),
+        wire.field(fields, 1).alias("country"),
+        wire.field(fields, 2).alias("city"),
+    ]
+
+
 def with_parse(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Append ``click_time, country, city, reason`` parsed from ``line_col``."""
     return df.select("*", *parsed_columns(line_col))
@@ -61,16 +78,29 @@ def decoded_messages(messages: DataFrame, keep: list[str] | None = None) -> Data
     )
 
 
-def fail_on_malformed(parsed: DataFrame, where: list[str]) -> DataFrame:
-    """Raise a clear error on the first malformed row instead of skipping it."""
+def malformed_reason(line: Column | str) -> Column:
+    """Why a line is not a click (``empty``, ``too_few_fields``, ``bad_time``), null for a click."""
+    line = F.col(line) if isinstance(line, str) else line
+    head = wire.field(wire.leading_fields(line), 0)
+    return (
+        F.when(line.isNull() | (line == ""), F.lit(REASON_EMPTY))
+        .when(~wire.has_fields(line), F.lit(REASON_TOO_FEW_FIELDS))
+        .when(~wire.is_lenient_time(head), F.lit(REASON_BAD_TIME))
+    )
+
+
+def fail_on_malformed(df: DataFrame, where: list[str], line_col: str = "line") -> DataFrame:
+    """Stop the job with a clear error at the first malformed line instead of skipping it.
+
+    The check is a filter predicate, so it runs whatever columns the caller keeps.
+    """
+    reason = malformed_reason(line_col)
     location = F.concat_ws(" ", *[F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in where])
     message = F.concat(
-        F.lit("malformed click line ("), F.col("reason"), F.lit(") at "), location,
-        F.lit(": "), F.coalesce(F.substring(F.col("line"), 1, 200), F.lit("<null>")),
-    )
-    return parsed.withColumn(
-        "reason", F.when(F.col("reason").isNotNull(), F.raise_error(message)).otherwise(F.col("reason"))
+        F.lit("malformed click line ("), reason, F.lit(") at "), location,
+        F.lit(": "), F.coalesce(F.substring(F.col(line_col), 1, 200), F.lit("<null>")),
     )
+    return df.filter(F.when(reason.isNotNull(), F.raise_error(message)).otherwise(F.lit(True)))
 
 
 def parse_messages(messages: DataFrame, on_error: str = "drop", keep: list[str] | None = None) -> DataFrame:
@@ -79,31 +109,52 @@ def parse_messages(messages: DataFrame, on_error: str = "drop", keep: list[str]
     ``on_error="fail"`` stops the job at the first malformed message with its
     location; ``"drop"`` keeps the rows so that the caller can filter or quarantine.
     """
-    parsed = with_parse(decoded_messages(messages, keep))
+    decoded = decoded_messages(messages, keep)
     if on_error == "fail":
-        parsed = fail_on_malformed(parsed, MESSAGE_KEY)
+        decoded = fail_on_malformed(decoded, MESSAGE_KEY)
     elif on_error != "drop":
         raise ValueError("on_error must be 'fail' or 'drop'")
-    return parsed
+    return with_parse(decoded)
 
 
-def message_clicks(messages: DataFrame, on_error: str = "drop", distinct: bool = True) -> DataFrame:
-    """One typed click per distinct message: topic, partition, offset, timestamp, click_time, country, city."""
-    clicks = (
-        parse_messages(messages, on_error)
-        .filter(F.col("reason").isNull())
-        .select(*MESSAGE_KEY, "timestamp", "click_time", "country", "city")
-    )
-    return clicks.dropDuplicates(MESSAGE_KEY) if distinct else clicks
+CLICK_COLUMNS = ("click_time", "country", "city")
 
 
-def line_clicks(lines: DataFrame, on_error: str = "drop", distinct: bool = True) -> DataFrame:
-    """One typed click per distinct landed line: source_file, line_no, click_time, country, city."""
-    parsed = with_parse(lines.withColumnRenamed("value", "line"))
+def message_clicks(
+    messages: DataFrame,
+    on_error: str = "drop",
+    distinct: bool = True,
+    columns: tuple[str, ...] | list[str] = ("timestamp", *CLICK_COLUMNS),
+) -> DataFrame:
+    """One typed click per distinct message: topic, partition, offset and ``columns``
+    (any of timestamp, click_time, country, city).
+
+    Copies are identical rows, so removing them is a ``distinct`` over the key and
+    just the columns the caller needs: a hash aggregate, partially applied in each
+    task before the (narrow) shuffle.
+    """
+    decoded = decoded_messages(messages)
+    if on_error == "fail":
+        decoded = fail_on_malformed(decoded, MESSAGE_KEY)
+    elif on_error != "drop":
+        raise ValueError("on_error must be 'fail' or 'drop'")
+    parsed = decoded.filter(is_click("line")).select(*MESSAGE_KEY, "timestamp", *click_columns("line"))
+    found = parsed.select(*MESSAGE_KEY, *columns)
+    return found.distinct() if distinct else found
+
+
+def line_clicks(
+    lines: DataFrame,
+    on_error: str = "drop",
+    distinct: bool = True,
+    columns: tuple[str, ...] | list[str] = CLICK_COLUMNS,
+) -> DataFrame:
+    """One typed click per distinct landed line: source_file, line_no and ``columns``."""
+    named = lines.withColumnRenamed("value", "line")
     if on_error == "fail":
-        parsed = fail_on_malformed(parsed, LINE_KEY)
-    clicks = parsed.filter(F.col("reason").isNull()).select(*LINE_KEY, "click_time", "country", "city")
-    return clicks.dropDuplicates(LINE_KEY) if distinct else clicks
+        named = fail_on_malformed(named, LINE_KEY)
+    found = named.filter(is_click("line")).select(*LINE_KEY, *click_columns("line")).select(*LINE_KEY, *columns)
+    return found.distinct() if distinct else found
 
 
 def malformed_messages(messages: DataFrame) -> DataFrame:
@@ -112,7 +163,7 @@ def malformed_messages(messages: DataFrame) -> DataFrame:
         parse_messages(messages, "drop")
         .filter(F.col("reason").isNotNull())
         .select(*MESSAGE_KEY, "timestamp", F.col("line").alias("value"), "reason")
-        .dropDuplicates(MESSAGE_KEY)
+        .distinct()
     )
 
 
@@ -122,7 +173,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         with_parse(lines.withColumnRenamed("value", "line"))
         .filter(F.col("reason").isNotNull())
         .select(*LINE_KEY, F.col("line").alias("value"), "reason")
-        .dropDuplicates(LINE_KEY)
+        .distinct()
     )
 
 

@@ -77,9 +77,7 @@ def run_backfill(lines: DataFrame, target: str, load: int | None = None) -> None
     write the load's counter increments. The increments of one load replace that
     load's earlier ones, so rerunning over the same files leaves the counters unchanged."""
     load = load_id(lines) if load is None else load
-    parsed = clicks.with_parse(lines.withColumnRenamed("value", "line"))
-    good = parsed.filter(F.col("reason").isNull()).select(*clicks.LINE_KEY, "click_time", "country", "city")
-    found = good.dropDuplicates(clicks.LINE_KEY)
+    found = clicks.line_clicks(lines)
     increments = counters.counter_increments(clicks.enrich_calendar(found))
     store.write_batch(increments, target, store.COUNTERS, load, partition_by=["counter"])
     bad = clicks.malformed_lines(lines)
@@ -99,6 +97,6 @@ def republish_backfill_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder; the messages as read back from it."""
     ensure_utc(spark)
     run = new_run_dir(spark, "republish")
-    lines = read_table(spark, tables_dir, "click_lines").dropDuplicates(clicks.LINE_KEY).filter(F.col("value") != "")
+    lines = read_table(spark, tables_dir, "click_lines").filter(F.col("value") != "").distinct()
     topic_sink.publish_lines(lines, format="text", path=f"{run}/topic")
     return topic_sink.as_messages(spark.read.option("lineSep", "\n").text(f"{run}/topic"))

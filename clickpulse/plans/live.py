@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions import wire
-from clickpulse.operators import approx, clicks, counters, lateness, offsets, places, serving, windows
+from clickpulse.operators import approx, clicks, counters, lateness, models, offsets, places, serving, windows
 from clickpulse.session import ensure_utc
 from clickpulse.sources.tables import read_table
 
@@ -23,14 +23,19 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "click_messages")
 
 
-def _clicks(spark: SparkSession, tables_dir: str, on_error: str = "drop") -> DataFrame:
-    return clicks.message_clicks(_messages(spark, tables_dir), on_error)
+TIME = ("click_time",)
+PLACE = ("country", "city")
+ARRIVAL = ("timestamp", "click_time")
+
+
+def _clicks(spark: SparkSession, tables_dir: str, columns=clicks.CLICK_COLUMNS, on_error: str = "drop") -> DataFrame:
+    return clicks.message_clicks(_messages(spark, tables_dir), on_error, columns=columns)
 
 
 def read_click_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic with its message schema, each value decoded to text, one row per message."""
     msgs = _messages(spark, tables_dir)
-    return clicks.decoded_messages(msgs).withColumnRenamed("line", "value").dropDuplicates(clicks.MESSAGE_KEY)
+    return clicks.decoded_messages(msgs).withColumnRenamed("line", "value").distinct()
 
 
 def split_click_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +44,7 @@ def split_click_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     fields = wire.split_fields("line")
     return msgs.select(
         *clicks.MESSAGE_KEY, F.size(fields).cast("int").alias("n_fields"), fields.alias("fields")
-    ).dropDuplicates(clicks.MESSAGE_KEY)
+    ).distinct()
 
 
 def parse_lenient_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,12 +56,12 @@ def parse_lenient_time(spark: SparkSession, tables_dir: str) -> DataFrame:
         text.alias("time_text"),
         wire.lenient_timestamp(text).alias("click_time"),
         wire.strict_time_ok(text).alias("strict"),
-    ).dropDuplicates(clicks.MESSAGE_KEY)
+    ).distinct()
 
 
 def parse_click_messages(spark: SparkSession, tables_dir: str, on_error: str = "drop") -> DataFrame:
     """Every well-formed message as a typed click; ``on_error="fail"`` stops at the first bad one."""
-    return _clicks(spark, tables_dir, on_error).select(*clicks.MESSAGE_KEY, "click_time", "country", "city")
+    return _clicks(spark, tables_dir, on_error=on_error)
 
 
 def quarantine_malformed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,43 +71,43 @@ def quarantine_malformed_messages(spark: SparkSession, tables_dir: str) -> DataF
 
 def enrich_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every click with month, weekday, year, hour, ISO week, day of year and day of month."""
-    base = _clicks(spark, tables_dir).select(*clicks.MESSAGE_KEY, "click_time", "country", "city")
+    base = _clicks(spark, tables_dir)
     return clicks.enrich_calendar(base)
 
 
 def second_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks per event-time second, labelled by window end, with no late drops."""
-    return windows.second_counts(_clicks(spark, tables_dir))
+    return windows.second_counts(_clicks(spark, tables_dir, TIME))
 
 
 def minute_rate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per minute of event time: clicks, active seconds and the busiest second."""
-    return windows.minute_summary(_clicks(spark, tables_dir))
+    return windows.minute_summary(_clicks(spark, tables_dir, TIME))
 
 
 def sliding_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks in one-minute windows sliding every ten seconds."""
-    return windows.sliding_counts(_clicks(spark, tables_dir), 60, 10)
+    return windows.sliding_counts(_clicks(spark, tables_dir, TIME), 60, 10)
 
 
 def click_spike_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seconds with at least 20 clicks and three times the median of the minute before."""
-    return windows.spike_seconds(_clicks(spark, tables_dir))
+    return windows.spike_seconds(_clicks(spark, tables_dir, TIME))
 
 
 def second_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of clicks per active second."""
-    return windows.count_quantiles(windows.second_counts(_clicks(spark, tables_dir)))
+    return windows.count_quantiles(windows.second_counts(_clicks(spark, tables_dir, TIME)))
 
 
 def total_geo_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All clicks ever seen: the sum of the place counters, 0 when there are none."""
-    return counters.total_clicks(_clicks(spark, tables_dir))
+    return counters.total_clicks(_clicks(spark, tables_dir, ()))
 
 
 def top_places(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ten places with the most clicks."""
-    return approx.top_places(counters.count_by_place(_clicks(spark, tables_dir)), k)
+    return approx.top_places(counters.count_by_place(_clicks(spark, tables_dir, PLACE)), k)
 
 
 def place_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,12 +120,12 @@ def place_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def heavy_hitter_places(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Places holding at least one percent of all clicks."""
-    return approx.heavy_hitters(counters.count_by_place(_clicks(spark, tables_dir)), share)
+    return approx.heavy_hitters(counters.count_by_place(_clicks(spark, tables_dir, PLACE)), share)
 
 
 def unknown_place_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks per place as read, for places missing from the place list."""
-    counts = counters.count_by_place(_clicks(spark, tables_dir))
+    counts = counters.count_by_place(_clicks(spark, tables_dir, PLACE))
     return places.unknown_place_counts(counts, read_table(spark, tables_dir, "geo_places"))
 
 
@@ -143,32 +148,32 @@ def sampled_hourly_estimate(
     so only the sampled messages are parsed and shuffled.
     """
     msgs = approx.keep_sample(_messages(spark, tables_dir), fraction, seed, clicks.MESSAGE_KEY)
-    return approx.sampled_hourly_estimate(clicks.message_clicks(msgs), fraction)
+    return approx.sampled_hourly_estimate(clicks.message_clicks(msgs, columns=TIME), fraction)
 
 
 def lateness_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distribution of arrival delay of clicks."""
-    return lateness.lateness_histogram(_clicks(spark, tables_dir))
+    return lateness.lateness_histogram(_clicks(spark, tables_dir, ARRIVAL))
 
 
 def late_click_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per click: arrival delay and whether it falls behind a per-message ten-minute watermark."""
-    return lateness.per_message_watermark_audit(_clicks(spark, tables_dir))
+    return lateness.per_message_watermark_audit(_clicks(spark, tables_dir, ARRIVAL))
 
 
 def late_drop_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per second: clicks the live count's watermark keeps and drops, with minute batches."""
-    return lateness.kept_and_dropped(_clicks(spark, tables_dir))
+    return lateness.kept_and_dropped(_clicks(spark, tables_dir, ARRIVAL))
 
 
 def live_counts_final(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-second table the live count leaves after the whole topic, with minute batches."""
-    return lateness.watermarked_second_counts(_clicks(spark, tables_dir))
+    return lateness.watermarked_second_counts(_clicks(spark, tables_dir, ARRIVAL))
 
 
 def raw_click_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw click table without expiry: one row per distinct (click_time, country, city)."""
-    return serving.raw_keys(_clicks(spark, tables_dir))
+    return serving.raw_keys(_clicks(spark, tables_dir, ("timestamp", *clicks.CLICK_COLUMNS)))
 
 
 def raw_click_table(spark: SparkSession, tables_dir: str, as_of: str = RAW_AS_OF) -> DataFrame:
@@ -204,3 +209,8 @@ def partition_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _clicks_any_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Clicks without removing copies, for results a copy cannot change.
     return clicks.message_clicks(_messages(spark, tables_dir), distinct=False)
+
+
+def click_rate_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks per second forecast for the minute after the newest click, from the last ten minutes."""
+    return models.forecast_next_minute(_clicks(spark, tables_dir, TIME))

@@ -42,9 +42,7 @@ def counter_increment_by_batch(
     msgs = read_table(spark, tables_dir, "click_messages")
     batched = offsets.assign_batches(msgs, log.select("topic", "partition", "batch_id", "start_offset", "end_offset"))
     parsed = clicks.parse_messages(batched, "drop", keep=["batch_id"]).filter(F.col("reason").isNull())
-    found = parsed.select("batch_id", *clicks.MESSAGE_KEY, "click_time", "country", "city").dropDuplicates(
-        clicks.MESSAGE_KEY
-    )
+    found = parsed.select("batch_id", *clicks.MESSAGE_KEY, "click_time", "country", "city").distinct()
     return counters.counter_increments(clicks.enrich_calendar(found), by=["batch_id"])
 
 
