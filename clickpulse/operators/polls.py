@@ -22,9 +22,10 @@ def poll_sessions(polls: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> D
 
     Polls without a browser are left out. A session starts at a poll whose gap to
     the browser's previous poll exceeds the limit; a running count of starts numbers
-    the sessions. One browser can hold a large share of all polls (a wall screen), so
-    the sort-based window is spill-safe per browser, and the aggregate after it is
-    keyed by (browser, session).
+    the sessions. One browser can hold a large share of all polls (a wall screen);
+    its group is still bounded by its poll rate times the time span (about one poll a
+    second), the sort-based window spills rather than failing, and the aggregate
+    after it is keyed by (browser, session).
     """
     known = polls.filter(F.col("browser_id").isNotNull()).select("browser_id", "as_of")
     order = Window.partitionBy("browser_id").orderBy("as_of")
