@@ -150,3 +150,28 @@ def frame_stats(served: DataFrame) -> DataFrame:
         F.col("latest.click_count").alias("latest_count"),
         scale_ticks(F.col("latest.click_count")).alias("ticks"),
     )
+
+
+def poll_freshness(polls: DataFrame, writes: DataFrame, ttl_seconds: int = SERVING_TTL_SECONDS) -> DataFrame:
+    """Per poll: the newest second visible in the per-second table at poll time, and how
+    many seconds it lags the poll (null when nothing is visible).
+
+    Each write version is expanded into the whole poll seconds its visibility span
+    touches (at most ``ttl_seconds + 1``), joined with the polls on that second, and
+    tested exactly on ``as_of``; the newest visible second is then a max per poll.
+    """
+    versions = serving.interval_versions(writes, ttl_seconds)
+    first = F.unix_seconds("visible_from")
+    last = F.ceil(F.unix_micros("visible_to") / F.lit(1_000_000)).cast("long") - 1
+    expanded = versions.select(
+        "click_time", "visible_from", "visible_to", F.explode(F.sequence(first, last)).alias("poll_second")
+    )
+    p = polls.select("poll_id", "as_of", F.unix_seconds("as_of").alias("poll_second"))
+    cond = (
+        (p.poll_second == expanded.poll_second)
+        & (p.as_of >= expanded.visible_from)
+        & (p.as_of < expanded.visible_to)
+    )
+    newest = p.join(expanded, cond, "left").groupBy(p.poll_id, p.as_of).agg(F.max(expanded.click_time).alias("newest"))
+    lag = (F.unix_micros("as_of") - F.unix_micros("newest")) / F.lit(1e6)
+    return newest.select("poll_id", "as_of", F.col("newest").alias("newest_visible"), lag.alias("lag_s"))

@@ -33,6 +33,17 @@ def as_timestamp(value: str | dt.datetime | Column) -> Column:
     return F.to_timestamp(F.lit(value))
 
 
+def write_order(written_at: str = "written_at", write_id: str = "write_id") -> Column:
+    """One fixed-width key ordering writes by ``written_at``, then ``write_id``.
+
+    A 38-digit decimal ``micros * 10^20 + write_id`` keeps the aggregates that pick
+    the latest write hash-based (a struct key would force a sort-based aggregate).
+    """
+    micros = F.unix_micros(written_at).cast("decimal(38,0)")
+    shift = F.lit(str(10**20)).cast("decimal(38,0)")
+    return micros * shift + F.col(write_id).cast("decimal(38,0)")
+
+
 def interval_store_at(
     writes: DataFrame,
     as_of: str | Column,
@@ -49,13 +60,10 @@ def interval_store_at(
     if time_filter is not None:
         w = w.filter(time_filter)
     latest = w.groupBy("click_time").agg(
-        F.max_by(
-            F.struct("click_count", "written_at"), F.struct("written_at", "write_id")
-        ).alias("w")
-    )
-    return latest.select("click_time", "w.click_count", "w.written_at").filter(
-        F.col("written_at") + F.expr(f"INTERVAL {ttl_seconds} SECONDS") > a
+        F.max_by("click_count", write_order()).alias("click_count"),
+        F.max("written_at").alias("written_at"),
     )
+    return latest.filter(F.col("written_at") + F.expr(f"INTERVAL {ttl_seconds} SECONDS") > a)
 
 
 def interval_versions(writes: DataFrame, ttl_seconds: int = SERVING_TTL_SECONDS) -> DataFrame:
@@ -78,7 +86,7 @@ def interval_versions(writes: DataFrame, ttl_seconds: int = SERVING_TTL_SECONDS)
 
 def revision_stats(writes: DataFrame) -> DataFrame:
     """Per second of the per-second table: writes, first and final count, and last delay."""
-    order = F.struct("written_at", "write_id")
+    order = write_order()
     return writes.groupBy("click_time").agg(
         F.count(F.lit(1)).alias("writes"),
         F.min_by("click_count", order).alias("first_count"),

@@ -94,32 +94,33 @@ def spike_seconds(
     """Seconds whose count is at least ``min_count`` and ``factor`` times the median of
     the preceding ``lookback_seconds`` seconds (empty seconds count 0).
 
-    Only seconds that reach ``min_count`` can qualify, so just those are expanded
-    into their look-back seconds and joined with the per-second counts; the median
-    over exactly ``lookback_seconds`` values then fills the missing seconds with 0.
+    Each active second sends its count forward to the ``lookback_seconds`` seconds
+    whose look-back window holds it, so no join of expanded rows is needed. Per
+    target second the present counts form a group of at most ``lookback_seconds``
+    values; sorted, with the missing seconds as zeros in front, the median is read
+    off by position.
     """
     per_second = clicks.groupBy(F.floor(_seconds(time_col)).alias("sec")).agg(
         F.count(F.lit(1)).cast("int").alias("click_count")
     )
-    candidates = per_second.filter(F.col("click_count") >= min_count)
-    lookback = candidates.select(
-        F.col("sec").alias("target"),
-        F.explode(F.sequence(F.col("sec") - lookback_seconds, F.col("sec") - 1)).alias("sec"),
-    )
-    history = lookback.join(per_second.withColumnRenamed("click_count", "n"), "sec", "left")
-    # Missing seconds are zeros: the median of the padded list equals the median of
-    # the non-zero counts placed above (lookback - present) zeros.
-    baseline = history.groupBy("target").agg(
-        F.median(F.coalesce(F.col("n"), F.lit(0))).alias("baseline")
+    forward = per_second.select(
+        F.explode(F.sequence(F.col("sec") + 1, F.col("sec") + lookback_seconds)).alias("target"),
+        F.col("click_count").alias("n"),
     )
-    return (
-        candidates.join(baseline, candidates.sec == baseline.target)
-        .filter(F.col("click_count") >= F.lit(factor) * F.col("baseline"))
-        .select(
-            F.timestamp_seconds(F.col("sec")).alias("second_start"),
-            "click_count",
-            F.col("baseline").cast("double").alias("baseline"),
-        )
+    windows_ = forward.groupBy("target").agg(F.sort_array(F.collect_list("n")).alias("present"))
+    zeros = F.lit(lookback_seconds) - F.size("present")
+
+    def nth(i: int):
+        # The i-th smallest (0-based) of the padded window.
+        return F.when(F.lit(i) < zeros, F.lit(0)).otherwise(F.get(F.col("present"), F.lit(i) - zeros))
+
+    lo, hi = (lookback_seconds - 1) // 2, lookback_seconds // 2
+    baselines = windows_.select("target", ((nth(lo) + nth(hi)) / 2).cast("double").alias("baseline"))
+    candidates = per_second.filter(F.col("click_count") >= min_count)
+    joined = candidates.join(baselines, candidates.sec == baselines.target, "left")
+    baseline = F.coalesce(F.col("baseline"), F.lit(0.0))
+    return joined.filter(F.col("click_count") >= F.lit(factor) * baseline).select(
+        F.timestamp_seconds(F.col("sec")).alias("second_start"), "click_count", baseline.alias("baseline")
     )
 
 

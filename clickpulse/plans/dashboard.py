@@ -70,3 +70,8 @@ def interval_revision_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batches written again after a restart, and whether the rewrite matched."""
     return serving.replay_consistency(_writes(spark, tables_dir))
+
+
+def serving_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per poll: the newest visible second of the per-second table and its lag behind the poll."""
+    return series.poll_freshness(_polls(spark, tables_dir), _writes(spark, tables_dir))

@@ -104,3 +104,21 @@ SELECT p.batch_id, count(*)::INTEGER AS runs, (SELECT count(*) FROM interval_cou
        count(DISTINCT rows_written) = 1 AS identical
 FROM per_run p GROUP BY p.batch_id HAVING count(*) > 1
 """
+
+# Per poll, the newest second whose latest write at poll time is still visible.
+SERVING_FRESHNESS = r"""
+WITH polls AS (
+    SELECT poll_id, as_of::TIMESTAMP AS as_of FROM dashboard_polls
+), latest AS (
+    SELECT p.poll_id, w.click_time::TIMESTAMP AS click_time, w.written_at::TIMESTAMP AS written_at,
+           row_number() OVER (PARTITION BY p.poll_id, w.click_time ORDER BY w.written_at DESC, w.write_id DESC) AS rn
+    FROM polls p JOIN interval_count_writes w ON w.written_at::TIMESTAMP <= p.as_of
+), visible AS (
+    SELECT l.poll_id, max(l.click_time) AS newest
+    FROM latest l JOIN polls p USING (poll_id)
+    WHERE l.rn = 1 AND l.written_at + INTERVAL 600 SECOND > p.as_of
+    GROUP BY l.poll_id
+)
+SELECT p.poll_id, p.as_of, v.newest AS newest_visible, (epoch_us(p.as_of) - epoch_us(v.newest)) / 1e6 AS lag_s
+FROM polls p LEFT JOIN visible v USING (poll_id)
+"""

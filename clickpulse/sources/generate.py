@@ -34,7 +34,7 @@ def _epoch_seconds(text: str) -> int:
 
 
 def _numbered_places(places: DataFrame) -> DataFrame:
-    # The place list is a fixed reference table (a few hundred rows).
+    # The place list is a fixed lookup table (a few hundred rows).
     return F.broadcast(
         places.select(
             (F.row_number().over(Window.orderBy("place_id", "country", "city")) - 1).alias("place_index"),

@@ -69,6 +69,6 @@ def assert_same(df: DataFrame, sql: str, tables_dir: str) -> int:
         only_s = [r for r in a if r not in sb][:5]
         only_d = [r for r in b if r not in sa][:5]
         raise AssertionError(
-            f"{len(a)} spark rows vs {len(b)} reference rows; only in spark: {only_s}; only in reference: {only_d}"
+            f"{len(a)} spark rows vs {len(b)} SQL rows; only in spark: {only_s}; only in SQL: {only_d}"
         )
     return len(a)

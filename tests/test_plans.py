@@ -57,3 +57,8 @@ def test_raw_table_reads_ten_minutes(spark, sf001):
 def test_trailing_series_pushes_time_bounds(spark, sf001):
     pushed = _pushed_filters(dashboard.live_trailing_series(spark, sf001))
     assert "GreaterThan(click_time" in pushed and "LessThan(click_time" in pushed
+
+
+def test_store_resolution_stays_hash_based(spark, sf001):
+    assert "SortAggregate" not in _plan(dashboard.interval_serving_state(spark, sf001))
+    assert "SortAggregate" not in _plan(dashboard.interval_revision_stats(spark, sf001))

@@ -180,3 +180,36 @@ def test_enriched_append_keeps_late_clicks(spark):
     out = enriched.read_enriched(spark, f"{land.base}/clicks")
     assert out.count() == 11
     assert out.filter(F.col("month") != "June").count() == 0
+
+
+def test_app_runs_side_by_side_and_summarises(spark):
+    from clickpulse.streaming import app
+
+    land = Landing(spark)
+    for k in range(4):
+        land.add(_messages(spark, STEPS[k], k))
+    queries = app.start_app(
+        spark, land.stream, f"{land.base}/out", f"{land.base}/ck", trigger={"availableNow": True},
+        debug=True, debug_output_mode="append",
+    )
+    assert len(queries) == 3 and len({q.id for q in queries}) == 3
+    app.await_app(spark, queries)
+    summary = {r.table: (r.rows, r.clicks) for r in app.serving_summary(spark, f"{land.base}/out").collect()}
+    # Counters keep every click; the live count drops the late ones; identical
+    # clicks of one second share a raw row.
+    assert summary["click_count_by_hour"] == (1, 11)
+    assert summary["click_count_by_interval"] == (5, 8)
+    assert summary["click_raw_data"][0] == 6
+
+
+def test_app_stops_all_when_one_fails(spark):
+    from clickpulse.streaming import app
+
+    land = Landing(spark)
+    land.add(_messages(spark, STEPS[0], 0))
+    # A malformed message made up for the test; the queries fail on it by setting.
+    land.add(spark.createDataFrame([("web-clicks", 0, 900, None, b"junk", dt.datetime(2018, 6, 1, 12, 40), 0)], STORED_MESSAGE))
+    queries = app.start_app(spark, land.stream, f"{land.base}/out", f"{land.base}/ck", on_error="fail")
+    with pytest.raises(Exception, match="malformed click line"):
+        app.await_app(spark, queries)
+    assert not any(q.isActive for q in queries)
