@@ -7,6 +7,8 @@ planned but never committed is read again on restart.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,6 +56,20 @@ def resume_points(log: DataFrame) -> DataFrame:
     )
 
 
+def kafka_starting_offsets(points: DataFrame, query_name: str) -> str:
+    """The Kafka ``startingOffsets`` option that resumes ``query_name`` at each
+    partition's resume offset, e.g. ``{"web-clicks": {"0": 4868036883}}``.
+
+    The option is a small JSON document by nature: one entry per topic partition
+    (the resume table has one row per query and partition), built on the driver.
+    """
+    rows = points.filter(F.col("query_name") == query_name).select("topic", "partition", "resume_offset").collect()
+    offsets: dict[str, dict[str, int]] = {}
+    for r in rows:
+        offsets.setdefault(r.topic, {})[str(r.partition)] = int(r.resume_offset)
+    return json.dumps(offsets, sort_keys=True)
+
+
 def pending_messages(points: DataFrame, message_keys: DataFrame) -> DataFrame:
     """Add ``pending``: distinct offsets of each partition at or after its resume offset.
 
@@ -76,9 +92,18 @@ def assign_batches(messages: DataFrame, ranges: DataFrame, bucket: int = OFFSET_
 
     A range join done as an equi-join: each range is expanded into the offset
     buckets it touches, messages are keyed by their bucket, and the exact
-    ``start_offset <= offset < end_offset`` test runs after the equi-join.
+    ``start_offset <= offset < end_offset`` test runs after the equi-join. Ranges
+    are first clipped to the offsets their partition actually holds (one row per
+    partition), so a range over missing offsets expands to nothing.
     """
-    expanded = ranges.filter(F.col("end_offset") > F.col("start_offset")).select(
+    spans = messages.groupBy("topic", "partition").agg(
+        F.min("offset").alias("lo"), (F.max("offset") + 1).alias("hi")
+    )
+    clipped = ranges.join(spans, ["topic", "partition"]).select(
+        "topic", "partition", "batch_id",
+        F.greatest("start_offset", "lo").alias("start_offset"), F.least("end_offset", "hi").alias("end_offset"),
+    )
+    expanded = clipped.filter(F.col("end_offset") > F.col("start_offset")).select(
         "topic", "partition", "batch_id", "start_offset", "end_offset",
         F.explode(
             F.sequence(F.floor(F.col("start_offset") / bucket), F.floor((F.col("end_offset") - 1) / bucket))

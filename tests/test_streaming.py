@@ -213,3 +213,25 @@ def test_app_stops_all_when_one_fails(spark):
     with pytest.raises(Exception, match="malformed click line"):
         app.await_app(spark, queries)
     assert not any(q.isActive for q in queries)
+
+
+def test_resume_offsets_as_kafka_option(spark, sf001):
+    import json
+
+    from clickpulse.operators import offsets as offset_ops
+    from clickpulse.sources.tables import read_table
+
+    points = offset_ops.resume_points(read_table(spark, sf001, "consumer_offsets"))
+    option = json.loads(offset_ops.kafka_starting_offsets(points, "live_counts"))
+    expected = {(r.topic, str(r.partition)): r.resume_offset for r in points.filter("query_name = 'live_counts'").collect()}
+    assert {(t, p): o for t, parts in option.items() for p, o in parts.items()} == expected
+
+
+def test_stream_read_equals_batch_read(spark, sf0001):
+    from clickpulse.plans import jobs, live
+
+    stream = jobs.stored_topic_stream(spark, sf0001).select("topic", "partition", "offset", "timestamp", F.col("value").cast("string").alias("value"))
+    query = stream.writeStream.format("memory").queryName("topic_read_check").trigger(availableNow=True).start()
+    query.awaitTermination()
+    got = spark.sql("SELECT DISTINCT * FROM topic_read_check")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, live.read_click_stream(spark, sf0001).collect()))
