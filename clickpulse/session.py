@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(
     app_name: str = "clickpulse",
@@ -16,7 +18,9 @@ def build_session(
     """Create (or reuse) a session with the settings the click jobs rely on.
 
     Times are read and reported in UTC. AQE stays on so that shuffle widths are
-    coalesced at run time and skewed partitions are split.
+    coalesced at run time and skewed partitions are split. Streaming state lives in
+    RocksDB with changelog checkpointing, which keeps large state off the JVM heap
+    and commits each trigger's changes instead of full snapshots.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -28,6 +32,8 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.ui.enabled": "false",
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
