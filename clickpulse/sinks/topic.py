@@ -43,3 +43,31 @@ def publish_lines(
     if path is None:
         raise ValueError("a text destination needs a path")
     lines.select(F.col(line_col).alias("value")).write.mode("append").options(**opts).text(path)
+
+
+def start_publishing(
+    lines,
+    checkpoint: str,
+    format: str = "kafka",
+    topic: str | None = None,
+    brokers: str | None = None,
+    path: str | None = None,
+    line_col: str = "value",
+    trigger: dict | None = None,
+):
+    """Publish a stream of lines as keyless messages to a Kafka topic or a text folder."""
+    if format == "kafka":
+        if not (brokers and topic):
+            raise ValueError("publishing to kafka needs brokers and a topic")
+        writer = (
+            as_messages(lines, line_col).writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", brokers).option("topic", topic)
+        )
+    else:
+        if path is None:
+            raise ValueError("a text destination needs a path")
+        writer = lines.select(F.col(line_col).alias("value")).writeStream.format("text").option("path", path)
+    writer = writer.option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()

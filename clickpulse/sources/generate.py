@@ -64,10 +64,9 @@ def generate_live_clicks(
     ``start + b * sleep_ms`` cut to the second, each at a uniformly drawn place."""
     bursts = math.ceil(run_minutes * 60_000 / sleep_ms)
     start_ms = _epoch_seconds(start) * 1000
-    size = F.lit(MIN_BURST) + F.floor(uniform_draw(seed, "burst", "id") * records_per_run).cast("int")
-    clicks = spark.range(bursts).select(
-        F.col("id").alias("burst"),
-        F.explode(F.sequence(F.lit(1), size)).alias("n"),
+    size = F.lit(MIN_BURST) + F.floor(uniform_draw(seed, "burst", "burst") * records_per_run).cast("int")
+    clicks = spark.range(bursts).select(F.col("id").alias("burst")).select(
+        "burst", F.explode(F.sequence(F.lit(1), size)).alias("n"),
     ).select(
         "burst", "n",
         F.timestamp_seconds(F.floor((F.lit(start_ms) + F.col("burst") * sleep_ms) / 1000)).alias("click_time"),
@@ -93,3 +92,33 @@ def generate_random_time_clicks(
     )
     out = _pick_place(clicks, places, uniform_draw(seed, "geo", "id"))
     return out.select("id", "click_time", "country", "city")
+
+
+def stream_live_clicks(
+    spark: SparkSession,
+    places: DataFrame,
+    start: str = LIVE_START,
+    records_per_run: int = DEFAULT_RECORDS_PER_RUN,
+    sleep_ms: int = DEFAULT_SLEEP_MS,
+    bursts_per_trigger: int = 1,
+    seed: int = 42,
+) -> DataFrame:
+    """The live bursts as an unbounded stream: each trigger of the ``rate-micro-batch``
+    source brings the next ``bursts_per_trigger`` bursts, with the same clicks the batch
+    generator gives for those bursts (the draws depend only on seed and burst)."""
+    start_ms = _epoch_seconds(start) * 1000
+    bursts = (
+        spark.readStream.format("rate-micro-batch")
+        .option("rowsPerBatch", bursts_per_trigger)
+        .option("startTimestamp", start_ms)
+        .option("advanceMillisPerBatch", sleep_ms * bursts_per_trigger)
+        .load()
+        .select(F.col("value").alias("burst"))
+    )
+    size = F.lit(MIN_BURST) + F.floor(uniform_draw(seed, "burst", "burst") * records_per_run).cast("int")
+    clicks = bursts.select("burst", F.explode(F.sequence(F.lit(1), size)).alias("n")).select(
+        "burst", "n",
+        F.timestamp_seconds(F.floor((F.lit(start_ms) + F.col("burst") * sleep_ms) / 1000)).alias("click_time"),
+    )
+    out = _pick_place(clicks, places, uniform_draw(seed, "geo", "burst", "n"))
+    return out.select("burst", "click_time", "country", "city")

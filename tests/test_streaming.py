@@ -235,3 +235,33 @@ def test_stream_read_equals_batch_read(spark, sf0001):
     query.awaitTermination()
     got = spark.sql("SELECT DISTINCT * FROM topic_read_check")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, live.read_click_stream(spark, sf0001).collect()))
+
+
+def test_click_generator_stream_matches_batch(spark, sf001):
+    import time
+
+    from clickpulse.functions import wire
+    from clickpulse.sinks import topic as topic_sink
+    from clickpulse.sources import generate
+    from clickpulse.sources.tables import read_table
+
+    places = read_table(spark, sf001, "geo_places")
+    stream = generate.stream_live_clicks(spark, places, bursts_per_trigger=5, seed=11)
+    base = tempfile.mkdtemp(prefix="clickpulse-gen-")
+    lines = stream.select(wire.encode_click_line("click_time", "country", "city").alias("value"))
+    query = topic_sink.start_publishing(lines, f"{base}/ck", format="text", path=f"{base}/topic")
+    try:
+        deadline = time.time() + 120
+        while sum(1 for p in query.recentProgress if p["numInputRows"] > 0) < 3 and time.time() < deadline:
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    # Only committed triggers are visible to readers of the text folder.
+    published = sorted(r.value for r in spark.read.option("lineSep", "\n").text(f"{base}/topic").collect())
+    batch = generate.generate_live_clicks(spark, places, run_minutes=1, seed=11)
+    encoded = batch.select("burst", wire.encode_click_line("click_time", "country", "city").alias("value")).collect()
+    for triggers in range(3, 40):
+        expected = sorted(r.value for r in encoded if r.burst < 5 * triggers)
+        if len(expected) >= len(published):
+            break
+    assert published == expected
