@@ -38,6 +38,6 @@ def spark() -> SparkSession:
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         # Tests run on one machine: a fresh scratch folder stands in for the shared one.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="clickpulse-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clickpulse-tests-"))
     yield session
     session.stop()
