@@ -93,37 +93,40 @@ def watermarked_second_counts(
     )
 
 
-def strictly_earlier_max(df: DataFrame, order_us: str, value: str) -> DataFrame:
-    """For every distinct ``order_us`` (microseconds), the greatest ``value`` over rows
-    with a strictly smaller ``order_us``: ``[order_us, prev_max]`` (null when none).
-
-    A distributed prefix maximum. Keys are reduced to distinct microseconds, then
-    the running maximum is built over a radix-1000 hierarchy (microsecond within
-    millisecond, millisecond within second, second within 1000-second block, and
-    blocks): every window partition holds at most 1000 rows except the last, which
-    holds one row per 1000 seconds of the time span. Higher levels are joined back
-    on their keys; each is 1000 times smaller than the one below.
+def strictly_earlier_max(df: DataFrame, order_us: str, value: str, out: str = "prev_max") -> DataFrame:
+    """Add ``out``: the greatest ``value`` over rows with a strictly smaller ``order_us``
+    (microseconds), null when there are none. Ties in ``order_us`` do not see each other.
+
+    A distributed prefix maximum over a radix-1000 hierarchy. Rows are clustered by
+    millisecond, and a range frame gives the maximum of earlier microseconds of the
+    same millisecond (a partition holds one millisecond of rows). Maxima per
+    millisecond, second and 1000-second block are then carried forward within their
+    parent (at most 1000 rows per window partition, plus one row per 1000 seconds of
+    span at the top) and joined back on the millisecond, second and block keys; the
+    rows are already clustered by millisecond, so only the small level tables move.
     """
-    sizes = [1, 1_000, 1_000_000, 1_000_000_000]
-    keys = [f"k{i}" for i in range(len(sizes))]
-    base = df.groupBy(F.col(order_us).alias("u")).agg(F.max(value).alias("v")).select(
-        "u", "v", *[F.floor(F.col("u") / F.lit(size)).alias(k) for k, size in zip(keys, sizes)]
+    ms, sec, blk = "_ms", "_sec", "_blk"
+    keyed = df.select(
+        "*",
+        F.floor(F.col(order_us) / F.lit(1_000)).alias(ms),
+        F.floor(F.col(order_us) / F.lit(1_000_000)).alias(sec),
+        F.floor(F.col(order_us) / F.lit(1_000_000_000)).alias(blk),
     )
+    within_ms = Window.partitionBy(ms).orderBy(order_us).rangeBetween(Window.unboundedPreceding, -1)
+    rows = keyed.withColumn("_p0", F.max(value).over(within_ms))
     earlier = (Window.unboundedPreceding, -1)
-    result = base.select(
-        "u", *keys[1:],
-        F.max("v").over(Window.partitionBy("k1").orderBy("k0").rowsBetween(*earlier)).alias("p0"),
+    per_ms = keyed.groupBy(sec, ms).agg(F.max(value).alias("_m")).select(
+        ms, F.max("_m").over(Window.partitionBy(sec).orderBy(ms).rowsBetween(*earlier)).alias("_p1")
     )
-    for i in range(1, len(sizes)):
-        key, parent = keys[i], (keys[i + 1] if i + 1 < len(sizes) else None)
-        group = [parent, key] if parent else [key]
-        level = base.groupBy(*group).agg(F.max("v").alias("m"))
-        order = (Window.partitionBy(parent) if parent else Window.partitionBy()).orderBy(key)
-        prior = level.select(*group, F.max("m").over(order.rowsBetween(*earlier)).alias(f"p{i}"))
-        result = result.join(prior, group)
-    return result.select(
-        F.col("u").alias(order_us), F.greatest(*[F.col(f"p{i}") for i in range(len(sizes))]).alias("prev_max")
+    per_sec = keyed.groupBy(blk, sec).agg(F.max(value).alias("_m")).select(
+        sec, F.max("_m").over(Window.partitionBy(blk).orderBy(sec).rowsBetween(*earlier)).alias("_p2")
     )
+    # One row per 1000 seconds of the time span: small enough for one ordered window.
+    per_blk = keyed.groupBy(blk).agg(F.max(value).alias("_m")).select(
+        blk, F.max("_m").over(Window.orderBy(blk).rowsBetween(*earlier)).alias("_p3")
+    )
+    joined = rows.join(per_ms, ms).join(per_sec, sec).join(per_blk, blk)
+    return joined.withColumn(out, F.greatest("_p0", "_p1", "_p2", "_p3")).drop(ms, sec, blk, "_p0", "_p1", "_p2", "_p3")
 
 
 def per_message_watermark_audit(clicks: DataFrame, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
@@ -133,10 +136,9 @@ def per_message_watermark_audit(clicks: DataFrame, delay_seconds: int = DEFAULT_
     with ``W`` the greatest click time among clicks that arrived strictly earlier.
     """
     keyed = clicks.select("*", F.unix_micros("timestamp").alias("ts_us"), F.unix_micros("click_time").alias("ct_us"))
-    prev = strictly_earlier_max(keyed, "ts_us", "ct_us")
-    joined = keyed.join(prev, "ts_us")
+    marked = strictly_earlier_max(keyed, "ts_us", "ct_us")
     behind = window_end_micros() <= F.col("prev_max") - F.lit(delay_seconds * 1_000_000)
-    return joined.select(
+    return marked.select(
         "topic", "partition", "offset", "click_time",
         delay_seconds_col(),
         F.coalesce(behind, F.lit(False)).alias("behind"),
