@@ -154,32 +154,27 @@ def raw_table_size_by_minute(writes: DataFrame, ttl_seconds: int = SERVING_TTL_S
     the ``ttl/60`` marks starting at ``w`` rounded up to the minute. Per key, the
     marks of its writes are merged into disjoint runs, and each run adds +1 at its
     first mark and -1 after its last; a running sum over the (few) minute marks
-    gives the size. Nothing is expanded per write.
+    gives the size. Nothing is expanded per write, and the writes are shuffled once.
     """
     if ttl_seconds % 60:
         raise ValueError("the TTL must be a whole number of minutes")
     span = ttl_seconds // 60
-    marks = writes.select(
-        *RAW_KEY, F.ceil(F.unix_micros("written_at") / F.lit(60_000_000)).cast("long").alias("c")
-    ).distinct()
-    key_order = Window.partitionBy(*RAW_KEY).orderBy("c")
-    starts = marks.select(
-        *RAW_KEY, "c",
-        F.when(
-            F.lag("c").over(key_order).isNull() | (F.col("c") - F.lag("c").over(key_order) > span), 1
-        ).otherwise(0).alias("is_start"),
+    minute = F.ceil(F.unix_micros("written_at") / F.lit(60_000_000)).cast("long")
+    # Per key, its distinct write minutes: a set no larger than the minutes the key was
+    # written in, built partially in each task before the one shuffle by key.
+    per_key = writes.groupBy(*RAW_KEY).agg(F.array_sort(F.collect_set(minute)).alias("c"))
+    starts = F.filter(
+        F.transform("c", lambda x, i: F.when((i == 0) | (x - F.get("c", i - 1) > span), x)), lambda x: x.isNotNull()
     )
-    runs = starts.select(
-        *RAW_KEY, "c", F.sum("is_start").over(key_order.rowsBetween(Window.unboundedPreceding, 0)).alias("run")
-    ).groupBy(*RAW_KEY, "run").agg(F.min("c").alias("lo"), F.max("c").alias("hi"))
-    deltas = runs.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("lo").alias("m"), F.lit(1).alias("d")),
-                F.struct((F.col("hi") + span).alias("m"), F.lit(-1).alias("d")),
-            )
-        ).alias("e")
-    ).groupBy(F.col("e.m").alias("m")).agg(F.sum("e.d").alias("d"))
+    ends = F.filter(
+        F.transform("c", lambda x, i: F.when((i == F.size("c") - 1) | (F.get("c", i + 1) - x > span), x + span)),
+        lambda x: x.isNotNull(),
+    )
+    changes = F.concat(
+        F.transform(starts, lambda x: F.struct(x.alias("m"), F.lit(1).alias("d"))),
+        F.transform(ends, lambda x: F.struct(x.alias("m"), F.lit(-1).alias("d"))),
+    )
+    deltas = per_key.select(F.inline(changes)).groupBy("m").agg(F.sum("d").alias("d"))
     bounds = writes.agg(
         F.floor(F.unix_seconds(F.min("written_at")) / 60).cast("long").alias("lo"),
         F.floor(F.unix_seconds(F.max("written_at")) / 60).cast("long").alias("hi"),
