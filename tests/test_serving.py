@@ -105,3 +105,12 @@ def test_replayed_batch_replaces_running_count(spark):
     store.write_batch(mk(3), target, store.INTERVAL_TABLE, 1)
     assert [tuple(r) for r in store.read_interval_table(spark, target).collect()] == [(T0, 3)]
     assert store.scan_serving_table(spark, target, store.INTERVAL_TABLE).count() == 1
+
+
+def test_trailing_series_rows_come_in_time_order(spark, sf001):
+    from clickpulse.plans import dashboard
+
+    rows = dashboard.live_trailing_series(spark, sf001).collect()
+    times = [r.click_time for r in rows]
+    assert times == sorted(times) and [r.position for r in rows] == list(range(len(rows)))
+    assert 1 <= len(rows) <= 199
