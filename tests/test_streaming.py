@@ -265,3 +265,21 @@ def test_click_generator_stream_matches_batch(spark, sf001):
         if len(expected) >= len(published):
             break
     assert published == expected
+
+
+def test_counter_rollup_keeps_totals(spark):
+    target = tempfile.mkdtemp(prefix="clickpulse-rollup-")
+    parts = [_messages(spark, STEPS[k], k) for k in range(4)]
+    for k, df in enumerate(parts):
+        counter_job.write_counter_batch(df, k, target)
+    before = sorted(map(tuple, store.read_counters(spark, target).collect()))
+    store.rollup_counters(spark, target, 1)
+    assert store.latest_rollup(spark, target) == 1
+    assert sorted(map(tuple, store.read_counters(spark, target).collect())) == before
+    store.rollup_counters(spark, target, 3)
+    counter_job.write_counter_batch(_messages(spark, ["12:30:00"], 9), 4, target)
+    after = {(r.counter, r.key1, r.key2): r.click_count for r in store.read_counters(spark, target).collect()}
+    assert after[("hour", "12", None)] == 12
+    # A replay of a folded batch changes nothing.
+    counter_job.write_counter_batch(parts[2], 2, target)
+    assert store.read_counter_table(spark, target, "click_count_by_hour").collect()[0].click_count == 12
