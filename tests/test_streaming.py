@@ -283,3 +283,18 @@ def test_counter_rollup_keeps_totals(spark):
     # A replay of a folded batch changes nothing.
     counter_job.write_counter_batch(parts[2], 2, target)
     assert store.read_counter_table(spark, target, "click_count_by_hour").collect()[0].click_count == 12
+
+
+def test_raw_table_compaction_keeps_current_view(spark):
+    target = tempfile.mkdtemp(prefix="clickpulse-compact-")
+    for k in range(4):
+        counter_job.write_counter_batch(_messages(spark, STEPS[k], k), k, target)
+    now = "2018-06-01 12:36:00"
+    before = sorted(map(tuple, store.read_raw_table(spark, target, now).collect()))
+    every = sorted(map(tuple, store.read_raw_table(spark, target).collect()))
+    store.compact_raw_table(spark, target, 2)
+    assert store.latest_raw_snapshot(spark, target) == 2
+    assert sorted(map(tuple, store.read_raw_table(spark, target, now).collect())) == before
+    assert sorted(map(tuple, store.read_raw_table(spark, target).collect())) == every
+    store.compact_raw_table(spark, target, 3)
+    assert sorted(map(tuple, store.read_raw_table(spark, target, now).collect())) == before
