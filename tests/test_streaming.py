@@ -298,3 +298,16 @@ def test_raw_table_compaction_keeps_current_view(spark):
     assert sorted(map(tuple, store.read_raw_table(spark, target).collect())) == every
     store.compact_raw_table(spark, target, 3)
     assert sorted(map(tuple, store.read_raw_table(spark, target, now).collect())) == before
+
+
+def test_interval_compaction_keeps_final_table(spark):
+    land = Landing(spark)
+    for k in range(4):
+        land.add(_messages(spark, STEPS[k], k))
+    target = f"{land.base}/out"
+    live_counts.start_live_count_job(land.stream(), target, f"{land.base}/ck", trigger={"availableNow": True}).awaitTermination()
+    store.compact_interval_table(spark, target, 1)
+    assert store.latest_interval_snapshot(spark, target) == 1
+    assert _series(spark, target) == EXPECTED_SERIES
+    store.compact_interval_table(spark, target, 3)
+    assert _series(spark, target) == EXPECTED_SERIES
