@@ -311,3 +311,17 @@ def test_interval_compaction_keeps_final_table(spark):
     assert _series(spark, target) == EXPECTED_SERIES
     store.compact_interval_table(spark, target, 3)
     assert _series(spark, target) == EXPECTED_SERIES
+
+
+def test_each_counter_table_by_name(spark):
+    from clickpulse.schemas import COUNTER_TABLES
+
+    target = tempfile.mkdtemp(prefix="clickpulse-tables-")
+    for k in range(4):
+        counter_job.write_counter_batch(_messages(spark, STEPS[k], k), k, target)
+    for name, (table, keys) in COUNTER_TABLES.items():
+        df = store.scan_serving_table(spark, target, table)
+        assert df.columns == [*keys, "click_count"]
+        assert df.agg(F.sum("click_count")).first()[0] == 11
+    hours = store.read_counter_table(spark, target, "click_count_by_hour").collect()
+    assert [(r.hour, r.click_count) for r in hours] == [(12, 11)]
