@@ -131,3 +131,37 @@ def keyed(docs: DataFrame) -> DataFrame:
     Rows that repeat in full share their key and so get equal results.
     """
     return docs.select("doc_id", "text", id_order().alias("doc"), text_version().alias("version"))
+
+
+_PLACE_BITS = np.uint64(30)
+
+
+def least_places(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Where the least of every ``width`` consecutive hashes stands, the first of equals.
+
+    Equal runs have it at the same place, so it marks them for a join.
+    """
+    keys = hashes >> _PLACE_BITS << _PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
+    return (window_minima(keys, width) & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
+
+
+def repeated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers ``start`` to ``start + length - 1`` of every range, one after the other."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Batches sorted by a key, dealt anew so that no key is cut."""
+    held: list[pa.RecordBatch] = []
+    for batch in (b for b in batches if b.num_rows):
+        keys = batch.column(key).to_numpy(zero_copy_only=False)
+        cut = int(np.searchsorted(keys, keys[-1]))
+        if held and (cut or held[-1].column(key)[-1].as_py() != keys[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        elif cut:
+            yield pa.Table.from_batches([batch.slice(0, cut)])
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
