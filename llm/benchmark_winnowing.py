@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from llm.components import shared_folder, stored
-from llm.texts import LOWER, Chunk, chunks, id_order, text_version, window_hashes, window_minima
+from llm.texts import LOWER, Chunk, chunks, id_order, least_places, text_version, window_hashes
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 4
@@ -32,17 +32,11 @@ MAX_SENT_KEYS = 2_000_000
 LETTERS = np.zeros(256, bool)
 LETTERS[48:58] = LETTERS[65:91] = LETTERS[97:123] = LETTERS[128:] = True
 
-_PLACE_BITS = np.uint64(30)
-
-
 def winnowed(chunk: Chunk, hashes: np.ndarray, window: int, gram: int) -> np.ndarray:
     """First words of the selected grams of a chunk's texts, in order."""
-    keys = window_hashes(hashes, gram)
-    keys = keys >> _PLACE_BITS << _PLACE_BITS | np.arange(len(keys), dtype=np.uint64)
-    least = window_minima(keys, window - gram + 1)
-    text = chunk.text_of(np.arange(len(least)), chunk.first)
-    least = least[np.arange(len(least)) + window <= chunk.first[text + 1]]
-    return np.unique(least & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
+    least = least_places(window_hashes(hashes, gram), window - gram + 1)
+    text = chunk.owners(chunk.first)[: len(least)]
+    return np.unique(least[np.arange(window, len(least) + window) <= chunk.first[text + 1]])
 
 
 class Fingerprints:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,16 @@ def shared_folder(spark: SparkSession) -> str:
 def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a table under the folder and read it back, so that later steps do not depend on executors that may be lost."""
     df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+    release_shuffles(df.sparkSession)
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps: it does so when the driver collects its garbage."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def connected_components(links: DataFrame, folder: str) -> DataFrame:
     """``node``, ``root`` for each node of the links ``a``, ``b``: the root is the least node that the node reaches.
 

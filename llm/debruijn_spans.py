@@ -85,7 +85,7 @@ def _runs_of(chunk, batch: pa.RecordBatch, window: int, gram: int) -> tuple[np.n
     grams, edges = window_hashes(words, gram), window_hashes(words, window)
     anchor = least_places(grams, window - gram + 1)
     at = np.arange(len(edges))
-    text = chunk.text_of(at, chunk.first)
+    text = chunk.owners(chunk.first)[: len(at)]
     inside = at + window <= chunk.first[text + 1]
     at, text, anchor, edges = at[inside], text[inside], anchor[inside], edges[inside]
     if not len(at):

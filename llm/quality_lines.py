@@ -97,7 +97,7 @@ class Lines:
         """Words of each text inside a window of three that its text holds twice or more."""
         windows = window_hashes(chunk.word_hashes(), length)
         at = np.arange(len(windows))
-        text = chunk.text_of(at, chunk.first)
+        text = chunk.owners(chunk.first)[: len(at)]
         inside = at + length <= chunk.first[text + 1]
         at, keys = at[inside], (windows + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))[inside]
         order = np.argsort(keys)

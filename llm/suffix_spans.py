@@ -27,8 +27,12 @@ from llm.texts import Chunk, chunks, keyed, least_places, mix, repeated_ranges,
 STRING_BYTES = 50
 GRAM_BYTES = 16
 
-#: Added to a place: its run is held by several documents, as the task that read it knows.
-_SHARED = 1 << 40
+#: Strings that share their least run are counted in this many bits beside their first byte.
+_COUNT_BITS = 12
+#: Added to such a span: its run is held by several documents, as the task that read it knows.
+_SHARED = 1 << 62
+#: Added to all but one of those in a batch: they need no answer and may go to any task.
+_FREE = 1 << 61
 
 _FRAGMENT = "gram long, doc long, version int, at long, n int, text binary"
 _SPAN = "doc long, version int, at long, n int"
@@ -38,60 +42,62 @@ def _names(schema: str) -> list[str]:
     return [x.split()[0] for x in schema.split(", ")]
 
 
-def _anchors(chunk: Chunk, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Run hashes of all bytes; first byte, text and least run of every string inside a text."""
-    grams = window_hashes(chunk.byte_values(), gram)
-    anchor = least_places(grams, length - gram + 1)
-    at = np.arange(len(anchor))
-    text = chunk.text_of(at, chunk.offsets)
-    inside = at + length <= chunk.offsets[text + 1] if len(at) else np.zeros(0, bool)
-    return grams, at[inside], text[inside], anchor[inside]
+def _heads(*keys: np.ndarray) -> np.ndarray:
+    """Where any of the sorted keys changes, the start included."""
+    if not len(keys[0]):
+        return np.zeros(0, np.int64)
+    return np.flatnonzero(np.concatenate([[True], np.any([k[1:] != k[:-1] for k in keys], axis=0)]))
+
 
+def _sizes(heads: np.ndarray, total: int) -> np.ndarray:
+    return np.diff(np.append(heads, total))
 
-def _ids(batch: pa.RecordBatch, chunk: Chunk, name: str) -> np.ndarray:
-    return batch.column(name).slice(chunk.first_row, chunk.size).to_numpy(zero_copy_only=False)
+
+def string_runs(chunk: Chunk, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Strings that follow each other and share their least run of bytes: its hash, their text, first byte and number."""
+    grams = window_hashes(chunk.byte_values(), gram)
+    anchor = least_places(grams, length - gram + 1)
+    text = chunk.owners(chunk.offsets)[: len(anchor)]
+    at = np.flatnonzero(np.arange(length, len(anchor) + length) <= chunk.offsets[text + 1])
+    anchor, text = anchor[at], text[at]
+    heads = _heads(anchor, text)
+    return grams[anchor[heads]], text[heads], at[heads] - chunk.offsets[text[heads]], _sizes(heads, len(at))
 
 
-def shared_anchors(docs: DataFrame, length: int = STRING_BYTES, gram: int = GRAM_BYTES) -> DataFrame:
-    """``doc`` and ``anchors``: places of least runs that another document holds, too."""
+def shared_runs(docs: DataFrame, length: int = STRING_BYTES, gram: int = GRAM_BYTES) -> DataFrame:
+    """``doc`` with the ``gram`` and ``span`` of its strings whose least run another document holds, too."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for chunk in chunks(batch.column("text")):
-                grams, _, text, anchor = _anchors(chunk, length, gram)
-                new = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]])) if len(anchor) else np.zeros(0, int)
-                found.append((grams[anchor[new]], _ids(batch, chunk, "doc")[text[new]], anchor[new] - chunk.offsets[text[new]]))
-            key, doc, at = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.uint64),) * 3
-            if not len(key):
-                continue
+                key, text, at, n = string_runs(chunk, length, gram)
+                found.append((key, chunk.values_of(batch, "doc")[text], at << _COUNT_BITS | n))
+            key, doc, span = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
             order = np.lexsort((doc, key))
-            key, doc, at = key[order], doc[order], at[order]
-            heads = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-            sizes = np.diff(np.append(heads, len(key)))
+            key, doc, span = key[order], doc[order], span[order]
+            heads = _heads(key)
+            sizes = _sizes(heads, len(key))
             several = np.repeat(doc[heads] != doc[heads + sizes - 1], sizes)
-            first = np.zeros(len(key), bool)
-            first[heads] = True
-            # One of them tells the other tasks; the rest need no answer and go anywhere.
-            key = np.where(several & ~first, mix(key + at.astype(np.uint64) + mix(doc.astype(np.uint64))), key)
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(doc), pa.array(at + several * _SHARED)], ["key", "doc", "at"])
+            free = several.copy()
+            free[heads] = False
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(doc), pa.array(span + several * _SHARED + free * _FREE)], ["gram", "doc", "span"])
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "key"):
-            key, doc, at = (table.column(x).to_numpy() for x in ("key", "doc", "at"))
-            heads = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-            sizes = np.diff(np.append(heads, len(key)))
-            shared = (np.minimum.reduceat(doc, heads) != np.maximum.reduceat(doc, heads)) | (np.maximum.reduceat(at, heads) >= _SHARED)
-            keep = np.repeat(shared, sizes)
-            yield pa.RecordBatch.from_arrays([pa.array(doc[keep]), pa.array((at[keep] % _SHARED).astype(np.int32))], ["doc", "at"])
+        for table in whole_groups(batches, "gram"):
+            key, doc, span = (table.column(x).to_numpy() for x in ("gram", "doc", "span"))
+            heads = _heads(key)
+            shared = (np.minimum.reduceat(doc, heads) != np.maximum.reduceat(doc, heads)) | (np.maximum.reduceat(span, heads) >= _SHARED)
+            keep = np.repeat(shared, _sizes(heads, len(key)))
+            yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (doc, key, span % _FREE)], ["doc", "gram", "span"])
 
-    places = docs.select("doc", "text").mapInArrow(read, "key long, doc long, at long")
-    found = places.repartition("key").sortWithinPartitions("key").mapInArrow(share, "doc long, at int")
-    return found.groupBy("doc").agg(F.collect_list("at").alias("anchors"))
+    places = docs.select("doc", "text").mapInArrow(read, "gram long, doc long, span long")
+    to = F.when(F.col("span").bitwiseAND(F.lit(_FREE)) != 0, F.xxhash64("doc", "span")).otherwise(F.col("gram"))
+    return places.repartition(to).sortWithinPartitions("gram").mapInArrow(share, "doc long, gram long, span long")
 
 
-def fragments(docs: DataFrame, length: int = STRING_BYTES, gram: int = GRAM_BYTES) -> DataFrame:
-    """Text around shared runs: ``n`` strings start from byte ``at`` on, and ``text`` holds them whole.
+def fragments(docs: DataFrame, length: int = STRING_BYTES) -> DataFrame:
+    """``text`` that holds ``n`` whole strings from byte ``at`` on, for each of the documents' runs.
 
     Of equal fragments in a batch only those of the first document go on; the others are known
     to repeat and have no text.
@@ -99,36 +105,29 @@ def fragments(docs: DataFrame, length: int = STRING_BYTES, gram: int = GRAM_BYTE
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch.column("text"), 8 << 20):
-                grams, at, text, anchor = _anchors(chunk, length, gram)
-                lists = batch.column("anchors").slice(chunk.first_row, chunk.size)
-                owner = np.repeat(np.arange(chunk.size), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-                places = lists.flatten().to_numpy(zero_copy_only=False) + chunk.offsets[owner]
-                shared = np.zeros(len(chunk.data) + 1, bool)
-                shared[places[places < chunk.offsets[owner + 1]]] = True
-                keep = shared[anchor]
-                at, text, anchor = at[keep], text[keep], anchor[keep]
-                if not len(at):
-                    continue
-                head = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])]))
-                n = np.diff(np.append(head, len(at)))
-                start, text = at[head], text[head]
+            for chunk in chunks(batch.column("text"), 4 << 20):
+                part = batch.slice(chunk.first_row, chunk.size)
+                text = np.repeat(np.arange(chunk.size), part.column("spans").value_lengths().to_numpy(zero_copy_only=False))
+                gram, span = (part.column(x).flatten().to_numpy(zero_copy_only=False) for x in ("grams", "spans"))
+                start, n = (span >> _COUNT_BITS) + chunk.offsets[text], span % (1 << _COUNT_BITS)
+                whole = start + n + length - 1 <= chunk.offsets[text + 1]  # else of another text with this id
+                text, gram, start, n = text[whole], gram[whole], start[whole], n[whole]
                 sizes = n + length - 1
-                doc, version = _ids(batch, chunk, "doc")[text], _ids(batch, chunk, "version")[text]
+                doc, version = (chunk.values_of(batch, x)[text] for x in ("doc", "version"))
                 content = span_hashes(chunk.byte_values(), start, start + sizes)
                 order = np.lexsort((doc, content))
-                groups = np.flatnonzero(np.concatenate([[True], content[order[1:]] != content[order[:-1]]]))
+                heads = _heads(content[order])
                 first = np.empty(len(order), np.int64)
-                first[order] = np.repeat(doc[order][groups], np.diff(np.append(groups, len(order))))
+                first[order] = np.repeat(doc[order][heads], _sizes(heads, len(order)))
                 later = doc > first
                 sizes = np.where(later, 0, sizes)
                 data = pa.py_buffer(chunk.data[repeated_ranges(start, sizes)].tobytes())
                 bounds = pa.py_buffer(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
-                key = np.where(later, mix(content + start.astype(np.uint64) + mix(doc.astype(np.uint64))), grams[anchor[head]])
-                columns = [pa.array(key.view(np.int64)), pa.array(doc), pa.array(version), pa.array(start - chunk.offsets[text]), pa.array(n.astype(np.int32)), pa.Array.from_buffers(pa.binary(), len(sizes), [None, bounds, data])]
-                yield pa.RecordBatch.from_arrays(columns, _names(_FRAGMENT))
+                key = np.where(later, mix(content + start.astype(np.uint64) + mix(doc.astype(np.uint64))).view(np.int64), gram)
+                columns = [pa.array(x) for x in (key, doc, version, start - chunk.offsets[text], n.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays([*columns, pa.Array.from_buffers(pa.binary(), len(sizes), [None, bounds, data])], _names(_FRAGMENT))
 
-    return docs.select("doc", "version", "text", "anchors").mapInArrow(read, _FRAGMENT)
+    return docs.select("doc", "version", "text", "grams", "spans").mapInArrow(read, _FRAGMENT)
 
 
 class SuffixOrder:
@@ -138,8 +137,7 @@ class SuffixOrder:
         """``wanted`` marks the suffixes asked for; fragment i is ``data[bounds[i]:bounds[i + 1]]``."""
         self.data, self.depth = data, depth
         self.end = np.repeat(bounds[1:], np.diff(bounds))
-        padded = np.concatenate([data, np.zeros(8, np.uint8)])
-        self.words = np.ndarray((len(data),), ">u8", padded, strides=(1,))
+        self.padded = np.concatenate([data, np.zeros(depth, np.uint8)])
         heads = np.zeros(len(data) + 1, bool)
         heads[bounds] = True
         self.starts = heads[:-1]
@@ -157,26 +155,13 @@ class SuffixOrder:
             edge = edge[~self.smaller[edge] & ~heads[edge + 1]]
         self.wanted = wanted
 
-    def eight_bytes(self, at: np.ndarray) -> np.ndarray:
-        """The next eight bytes as a number, zeros beyond the fragment's end."""
-        inside = at < len(self.data)
-        at = np.minimum(at, len(self.data) - 1)
-        return np.where(inside, self.words[at].astype(np.uint64), np.uint64(0))
-
     def directly(self, at: np.ndarray) -> np.ndarray:
-        """Sort suffixes by their bytes, eight at a time, until all differ or the depth is reached."""
-        group = np.zeros(len(at), np.int64)
-        for k in range(0, self.depth, 8):
-            left = self.end[at] - at - k
-            cut = np.clip(8 - left, 0, 7).astype(np.uint64) * np.uint64(8)
-            key = np.where(left > 0, self.eight_bytes(at + k) >> cut << cut, np.uint64(0))
-            order = np.lexsort((key, group)) if k else np.argsort(key, kind="stable")
-            at, group, key = at[order], group[order], key[order]
-            new = np.concatenate([[False], (group[1:] != group[:-1]) | (key[1:] != key[:-1])])
-            group = np.cumsum(new)
-            if len(at) == 0 or group[-1] == len(at) - 1:
-                break
-        return at
+        """Sort suffixes by their bytes up to the depth; those that end before have zeros there."""
+        strings = np.ndarray((len(self.data),), f"S{self.depth}", self.padded, strides=(1,))[at]
+        left = self.end[at] - at
+        short = np.flatnonzero(left < self.depth)
+        strings.view(np.uint8).reshape(-1, self.depth)[short] *= np.arange(self.depth) < left[short, None]
+        return at[np.argsort(strings, kind="stable")]
 
     def sorted(self) -> np.ndarray:
         """The wanted suffixes in order."""
@@ -218,9 +203,10 @@ class SuffixOrder:
 
     def same_prefix(self, order: np.ndarray) -> np.ndarray:
         """Whether each suffix shares its first ``depth`` bytes with the one before it."""
+        words = np.ndarray((len(self.data),), np.uint64, self.padded, strides=(1,))
         same = np.ones(max(len(order) - 1, 0), bool)
-        for k in [*range(0, self.depth - 8, 8), max(self.depth - 8, 0)]:
-            key = self.eight_bytes(order + k)
+        for k in [*range(0, self.depth - 8, 8), self.depth - 8]:
+            key = words[order + k]
             same &= key[1:] == key[:-1]
         return np.concatenate([[False], same])[: len(order)]
 
@@ -262,8 +248,8 @@ def repeated_spans(parts: DataFrame, length: int = STRING_BYTES) -> DataFrame:
 def without_repeats(docs: DataFrame, folder: str, length: int = STRING_BYTES, gram: int = GRAM_BYTES) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes of every document."""
     rows = keyed(docs)
-    anchors = shared_anchors(rows, length, gram)
-    parts = fragments(rows.select("doc", "version", "text").join(anchors, "doc"), length, gram)
+    runs = stored(shared_runs(rows, length, gram), folder, "shared-runs").groupBy("doc").agg(F.collect_list("gram").alias("grams"), F.collect_list("span").alias("spans"))
+    parts = fragments(rows.select("doc", "version", "text").join(runs, "doc"), length)
     spans = stored(repeated_spans(parts, length), folder, "repeated-spans").groupBy("doc", "version").agg(F.collect_list("at").alias("at"), F.collect_list("n").alias("n"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,9 +263,8 @@ def without_repeats(docs: DataFrame, folder: str, length: int = STRING_BYTES, gr
                 np.add.at(change, starts, 1)
                 np.add.at(change, starts + n.flatten().to_numpy(zero_copy_only=False) + length - 1, -1)
                 gone = np.cumsum(change[:-1]) > 0
-                before = np.concatenate([[False], gone[:-1]]) if len(gone) else gone
-                heads = chunk.offsets[:-1][np.diff(chunk.offsets) > 0]
-                before[heads] = False
+                before = np.concatenate([[False], gone])[: len(gone)]
+                before[chunk.offsets[:-1][np.diff(chunk.offsets) > 0]] = False
                 count = lambda marks: np.diff(np.concatenate([[0], np.cumsum(marks)])[chunk.offsets])
                 removed = count(gone)
                 kept = chunk.data[~gone].tobytes()

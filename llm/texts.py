@@ -94,6 +94,14 @@ class Chunk:
     def byte_values(self) -> np.ndarray:
         return _BYTE_VALUES[self.data]
 
+    def owners(self, bounds: np.ndarray) -> np.ndarray:
+        """The text of every byte or word, given the texts' bounds in that unit."""
+        return np.repeat(np.arange(self.size), np.diff(bounds))
+
+    def values_of(self, batch: pa.RecordBatch, column: str) -> np.ndarray:
+        """Another column's values for the chunk's texts."""
+        return batch.column(column).slice(self.first_row, self.size).to_numpy(zero_copy_only=False)
+
     def text_of(self, positions: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The text that holds each position, given the texts' bounds in the same unit."""
         return np.searchsorted(bounds, positions, side="right") - 1
