@@ -21,14 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm.components import shared_folder, stored
+from llm.components import release_shuffles, shared_folder, stored
 from llm.texts import Chunk, chunks, keyed, least_places, mix, repeated_ranges, span_hashes, whole_groups, window_hashes
 
 STRING_BYTES = 50
 GRAM_BYTES = 16
 
-#: Strings that share their least run are counted in this many bits beside their first byte.
-_COUNT_BITS = 12
+#: A span holds the first byte of its strings, two hashes of the text around their least run, and their number.
+_COUNT_BITS, _SIDE_BITS = 6, 12
+_AT_BITS = _COUNT_BITS + 2 * _SIDE_BITS
 #: Added to such a span: its run is held by several documents, as the task that read it knows.
 _SHARED = 1 << 62
 #: Added to all but one of those in a batch: they need no answer and may go to any task.
@@ -53,42 +54,60 @@ def _sizes(heads: np.ndarray, total: int) -> np.ndarray:
     return np.diff(np.append(heads, total))
 
 
-def string_runs(chunk: Chunk, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Strings that follow each other and share their least run of bytes: its hash, their text, first byte and number."""
-    grams = window_hashes(chunk.byte_values(), gram)
+def string_runs(chunk: Chunk, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Strings that follow each other and share their least run of bytes: its hash, their text and span."""
+    values = chunk.byte_values()
+    grams = window_hashes(values, gram)
     anchor = least_places(grams, length - gram + 1)
     text = chunk.owners(chunk.offsets)[: len(anchor)]
     at = np.flatnonzero(np.arange(length, len(anchor) + length) <= chunk.offsets[text + 1])
     anchor, text = anchor[at], text[at]
     heads = _heads(anchor, text)
-    return grams[anchor[heads]], text[heads], at[heads] - chunk.offsets[text[heads]], _sizes(heads, len(at))
+    n, at, anchor, text = _sizes(heads, len(at)), at[heads], anchor[heads], text[heads]
+    # Equal strings also agree on half of their other bytes, before the run or after it.
+    half = (length - gram + 1) // 2
+    before = span_hashes(values, np.maximum(anchor - half, chunk.offsets[text]), anchor)
+    after = span_hashes(values, anchor + gram, np.minimum(anchor + gram + half, chunk.offsets[text + 1]))
+    span = at - chunk.offsets[text]
+    for side in (before, after):
+        span = span << _SIDE_BITS | (side >> np.uint64(64 - _SIDE_BITS)).astype(np.int64)
+    return grams[anchor], text, span << _COUNT_BITS | n
+
+
+def _held_by_several(gram: np.ndarray, doc: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether another document, or one known to share, has the run and the text on a side of it; the first of each such group."""
+    several, first = np.zeros(len(gram), bool), np.zeros(len(gram), bool)
+    for shift in (_COUNT_BITS, _COUNT_BITS + _SIDE_BITS):
+        side = span >> shift & (1 << _SIDE_BITS) - 1
+        order = np.lexsort((side, gram))
+        heads = _heads(gram[order], side[order])
+        found = np.minimum.reduceat(doc[order], heads) != np.maximum.reduceat(doc[order], heads)
+        found |= np.maximum.reduceat(span[order], heads) >= _SHARED
+        several[order] |= np.repeat(found, _sizes(heads, len(order)))
+        first[order[heads]] = True
+    return several, first
 
 
 def shared_runs(docs: DataFrame, length: int = STRING_BYTES, gram: int = GRAM_BYTES) -> DataFrame:
-    """``doc`` with the ``gram`` and ``span`` of its strings whose least run another document holds, too."""
+    """``doc`` with the ``gram`` and ``span`` of its strings that another document may hold, too."""
+    if length - gram + 1 >= 1 << _COUNT_BITS:
+        raise ValueError("the run of bytes is too short for strings of this length")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for chunk in chunks(batch.column("text")):
-                key, text, at, n = string_runs(chunk, length, gram)
-                found.append((key, chunk.values_of(batch, "doc")[text], at << _COUNT_BITS | n))
+                key, text, span = string_runs(chunk, length, gram)
+                found.append((key, chunk.values_of(batch, "doc")[text], span))
             key, doc, span = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
-            order = np.lexsort((doc, key))
-            key, doc, span = key[order], doc[order], span[order]
-            heads = _heads(key)
-            sizes = _sizes(heads, len(key))
-            several = np.repeat(doc[heads] != doc[heads + sizes - 1], sizes)
-            free = several.copy()
-            free[heads] = False
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(doc), pa.array(span + several * _SHARED + free * _FREE)], ["gram", "doc", "span"])
+            if len(key):
+                several, first = _held_by_several(key, doc, span)
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(doc), pa.array(span + several * _SHARED + (several & ~first) * _FREE)], ["gram", "doc", "span"])
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "gram"):
             key, doc, span = (table.column(x).to_numpy() for x in ("gram", "doc", "span"))
-            heads = _heads(key)
-            shared = (np.minimum.reduceat(doc, heads) != np.maximum.reduceat(doc, heads)) | (np.maximum.reduceat(span, heads) >= _SHARED)
-            keep = np.repeat(shared, _sizes(heads, len(key)))
+            keep, _ = _held_by_several(key, doc, span)
             yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (doc, key, span % _FREE)], ["doc", "gram", "span"])
 
     places = docs.select("doc", "text").mapInArrow(read, "gram long, doc long, span long")
@@ -109,7 +128,7 @@ def fragments(docs: DataFrame, length: int = STRING_BYTES) -> DataFrame:
                 part = batch.slice(chunk.first_row, chunk.size)
                 text = np.repeat(np.arange(chunk.size), part.column("spans").value_lengths().to_numpy(zero_copy_only=False))
                 gram, span = (part.column(x).flatten().to_numpy(zero_copy_only=False) for x in ("grams", "spans"))
-                start, n = (span >> _COUNT_BITS) + chunk.offsets[text], span % (1 << _COUNT_BITS)
+                start, n = (span >> _AT_BITS) + chunk.offsets[text], span % (1 << _COUNT_BITS)
                 whole = start + n + length - 1 <= chunk.offsets[text + 1]  # else of another text with this id
                 text, gram, start, n = text[whole], gram[whole], start[whole], n[whole]
                 sizes = n + length - 1
@@ -252,6 +271,8 @@ def without_repeats(docs: DataFrame, folder: str, length: int = STRING_BYTES, gr
     parts = fragments(rows.select("doc", "version", "text").join(runs, "doc"), length)
     spans = stored(repeated_spans(parts, length), folder, "repeated-spans").groupBy("doc", "version").agg(F.collect_list("at").alias("at"), F.collect_list("n").alias("n"))
 
+    release_shuffles(docs.sparkSession)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch.column("text")):
