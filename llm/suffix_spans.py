@@ -27,9 +27,12 @@ from llm.texts import Chunk, chunks, keyed, least_places, mix, repeated_ranges,
 STRING_BYTES = 50
 GRAM_BYTES = 16
 
-#: A span holds the first byte of its strings, two hashes of the text around their least run, and their number.
-_COUNT_BITS, _SIDE_BITS = 6, 12
-_AT_BITS = _COUNT_BITS + 2 * _SIDE_BITS
+#: A span holds the first byte of its strings, where their least run stands from there, two
+#: hashes of the text beside that run, and the number of strings.
+_COUNT_BITS, _SIDE_BITS, _RUN_BITS = 6, 9, 6
+_SIDES = (1 << 2 * _SIDE_BITS) - 1 << _COUNT_BITS
+_RUN_SHIFT = _COUNT_BITS + 2 * _SIDE_BITS
+_AT_SHIFT = _RUN_SHIFT + _RUN_BITS
 #: Added to such a span: its run is held by several documents, as the task that read it knows.
 _SHARED = 1 << 62
 #: Added to all but one of those in a batch: they need no answer and may go to any task.
@@ -68,7 +71,7 @@ def string_runs(chunk: Chunk, length: int, gram: int) -> tuple[np.ndarray, np.nd
     half = (length - gram + 1) // 2
     before = span_hashes(values, np.maximum(anchor - half, chunk.offsets[text]), anchor)
     after = span_hashes(values, anchor + gram, np.minimum(anchor + gram + half, chunk.offsets[text + 1]))
-    span = at - chunk.offsets[text]
+    span = at - chunk.offsets[text] << _RUN_BITS | anchor - at
     for side in (before, after):
         span = span << _SIDE_BITS | (side >> np.uint64(64 - _SIDE_BITS)).astype(np.int64)
     return grams[anchor], text, span << _COUNT_BITS | n
@@ -89,9 +92,9 @@ def _held_by_several(gram: np.ndarray, doc: np.ndarray, span: np.ndarray) -> tup
 
 
 def shared_runs(docs: DataFrame, length: int = STRING_BYTES, gram: int = GRAM_BYTES) -> DataFrame:
-    """``doc`` with the ``gram`` and ``span`` of its strings that another document may hold, too."""
-    if length - gram + 1 >= 1 << _COUNT_BITS:
-        raise ValueError("the run of bytes is too short for strings of this length")
+    """``doc`` with the ``span`` of its strings that another document may hold, too."""
+    if length >= 1 << _RUN_BITS:
+        raise ValueError(f"strings must be shorter than {1 << _RUN_BITS} bytes")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,14 +111,14 @@ def shared_runs(docs: DataFrame, length: int = STRING_BYTES, gram: int = GRAM_BY
         for table in whole_groups(batches, "gram"):
             key, doc, span = (table.column(x).to_numpy() for x in ("gram", "doc", "span"))
             keep, _ = _held_by_several(key, doc, span)
-            yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (doc, key, span % _FREE)], ["doc", "gram", "span"])
+            yield pa.RecordBatch.from_arrays([pa.array(doc[keep]), pa.array(span[keep] % _FREE & ~_SIDES)], ["doc", "span"])
 
     places = docs.select("doc", "text").mapInArrow(read, "gram long, doc long, span long")
     to = F.when(F.col("span").bitwiseAND(F.lit(_FREE)) != 0, F.xxhash64("doc", "span")).otherwise(F.col("gram"))
-    return places.repartition(to).sortWithinPartitions("gram").mapInArrow(share, "doc long, gram long, span long")
+    return places.repartition(to).sortWithinPartitions("gram").mapInArrow(share, "doc long, span long")
 
 
-def fragments(docs: DataFrame, length: int = STRING_BYTES) -> DataFrame:
+def fragments(docs: DataFrame, length: int = STRING_BYTES, gram: int = GRAM_BYTES) -> DataFrame:
     """``text`` that holds ``n`` whole strings from byte ``at`` on, for each of the documents' runs.
 
     Of equal fragments in a batch only those of the first document go on; the others are known
@@ -127,13 +130,14 @@ def fragments(docs: DataFrame, length: int = STRING_BYTES) -> DataFrame:
             for chunk in chunks(batch.column("text"), 4 << 20):
                 part = batch.slice(chunk.first_row, chunk.size)
                 text = np.repeat(np.arange(chunk.size), part.column("spans").value_lengths().to_numpy(zero_copy_only=False))
-                gram, span = (part.column(x).flatten().to_numpy(zero_copy_only=False) for x in ("grams", "spans"))
-                start, n = (span >> _AT_BITS) + chunk.offsets[text], span % (1 << _COUNT_BITS)
+                span = part.column("spans").flatten().to_numpy(zero_copy_only=False)
+                start, n = (span >> _AT_SHIFT) + chunk.offsets[text], span % (1 << _COUNT_BITS)
                 whole = start + n + length - 1 <= chunk.offsets[text + 1]  # else of another text with this id
-                text, gram, start, n = text[whole], gram[whole], start[whole], n[whole]
+                text, span, start, n = text[whole], span[whole], start[whole], n[whole]
                 sizes = n + length - 1
                 doc, version = (chunk.values_of(batch, x)[text] for x in ("doc", "version"))
-                content = span_hashes(chunk.byte_values(), start, start + sizes)
+                values, run = chunk.byte_values(), start + (span >> _RUN_SHIFT) % (1 << _RUN_BITS)
+                key, content = span_hashes(values, run, run + gram), span_hashes(values, start, start + sizes)
                 order = np.lexsort((doc, content))
                 heads = _heads(content[order])
                 first = np.empty(len(order), np.int64)
@@ -142,11 +146,11 @@ def fragments(docs: DataFrame, length: int = STRING_BYTES) -> DataFrame:
                 sizes = np.where(later, 0, sizes)
                 data = pa.py_buffer(chunk.data[repeated_ranges(start, sizes)].tobytes())
                 bounds = pa.py_buffer(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
-                key = np.where(later, mix(content + start.astype(np.uint64) + mix(doc.astype(np.uint64))).view(np.int64), gram)
-                columns = [pa.array(x) for x in (key, doc, version, start - chunk.offsets[text], n.astype(np.int32))]
+                key = np.where(later, mix(content + start.astype(np.uint64) + mix(doc.astype(np.uint64))), key)
+                columns = [pa.array(x) for x in (key.view(np.int64), doc, version, start - chunk.offsets[text], n.astype(np.int32))]
                 yield pa.RecordBatch.from_arrays([*columns, pa.Array.from_buffers(pa.binary(), len(sizes), [None, bounds, data])], _names(_FRAGMENT))
 
-    return docs.select("doc", "version", "text", "grams", "spans").mapInArrow(read, _FRAGMENT)
+    return docs.select("doc", "version", "text", "spans").mapInArrow(read, _FRAGMENT)
 
 
 class SuffixOrder:
@@ -267,8 +271,8 @@ def repeated_spans(parts: DataFrame, length: int = STRING_BYTES) -> DataFrame:
 def without_repeats(docs: DataFrame, folder: str, length: int = STRING_BYTES, gram: int = GRAM_BYTES) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes of every document."""
     rows = keyed(docs)
-    runs = stored(shared_runs(rows, length, gram), folder, "shared-runs").groupBy("doc").agg(F.collect_list("gram").alias("grams"), F.collect_list("span").alias("spans"))
-    parts = fragments(rows.select("doc", "version", "text").join(runs, "doc"), length)
+    runs = stored(shared_runs(rows, length, gram), folder, "shared-runs").groupBy("doc").agg(F.collect_list("span").alias("spans"))
+    parts = fragments(rows.select("doc", "version", "text").join(runs, "doc"), length, gram)
     spans = stored(repeated_spans(parts, length), folder, "repeated-spans").groupBy("doc", "version").agg(F.collect_list("at").alias("at"), F.collect_list("n").alias("n"))
 
     release_shuffles(docs.sparkSession)
