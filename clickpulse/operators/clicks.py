@@ -103,7 +103,7 @@ def fail_on_malformed(df: DataFrame, where: list[str], line_col: str = "line") -
     return df.filter(F.when(reason.isNotNull(), F.raise_error(message)).otherwise(F.lit(True)))
 
 
-def parse_messages(messages: DataFrame, on_error: str = "drop", keep: list[str] | None = None) -> DataFrame:
+def parse_messages(messages: DataFrame, on_error: str = "fail", keep: list[str] | None = None) -> DataFrame:
     """Decoded, parsed messages: the message columns plus ``click_time, country, city, reason``.
 
     ``on_error="fail"`` stops the job at the first malformed message with its
@@ -122,7 +122,7 @@ CLICK_COLUMNS = ("click_time", "country", "city")
 
 def message_clicks(
     messages: DataFrame,
-    on_error: str = "drop",
+    on_error: str = "fail",
     distinct: bool = True,
     columns: tuple[str, ...] | list[str] = ("timestamp", *CLICK_COLUMNS),
 ) -> DataFrame:
@@ -145,7 +145,7 @@ def message_clicks(
 
 def line_clicks(
     lines: DataFrame,
-    on_error: str = "drop",
+    on_error: str = "fail",
     distinct: bool = True,
     columns: tuple[str, ...] | list[str] = CLICK_COLUMNS,
 ) -> DataFrame:

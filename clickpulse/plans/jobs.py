@@ -16,6 +16,7 @@ from clickpulse.operators import clicks, counters
 from clickpulse.session import ensure_utc, new_run_dir
 from clickpulse.sinks import serving as store
 from clickpulse.sinks import topic as topic_sink
+from clickpulse.sources.landed import read_landed_lines
 from clickpulse.sources.tables import read_table
 from clickpulse.sources.topic import read_topic_stream
 from clickpulse.streaming import app, enriched
@@ -48,7 +49,7 @@ def stream_enriched_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
     run = new_run_dir(spark, "enriched_clicks")
     query = enriched.start_enriched_append(
-        stored_topic_stream(spark, tables_dir), f"{run}/checkpoint", path=f"{run}/clicks", trigger=DRAIN
+        stored_topic_stream(spark, tables_dir), f"{run}/checkpoint", path=f"{run}/clicks", trigger=DRAIN, on_error="drop"
     )
     query.awaitTermination()
     return enriched.read_enriched(spark, f"{run}/clicks")
@@ -60,28 +61,26 @@ def click_app_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
     run = new_run_dir(spark, "click_app")
     queries = app.start_app(
-        spark, lambda: stored_topic_stream(spark, tables_dir), f"{run}/tables", f"{run}/checkpoints", DRAIN
+        spark, lambda: stored_topic_stream(spark, tables_dir), f"{run}/tables", f"{run}/checkpoints", DRAIN, on_error="drop"
     )
     app.await_app(spark, queries)
     return app.serving_summary(spark, f"{run}/tables")
 
 
-def load_id(lines: DataFrame) -> int:
-    """A stable id for the set of landed files in ``lines`` (order-independent hash)."""
+def run_backfill(lines: DataFrame, target: str) -> None:
+    """Parse landed lines, set the malformed ones aside with file and line number, and
+    write the counter increments of each file. They replace what the file added before,
+    so a rerun leaves the counters unchanged, and a folder may grow between runs."""
+    found = clicks.line_clicks(lines, "drop")
+    increments = counters.counter_increments(clicks.enrich_calendar(found), ["source_file"])
     files = lines.select("source_file").distinct()
-    return files.agg(F.coalesce(F.sum(F.xxhash64("source_file") % (1 << 40)), F.lit(0))).first()[0]
-
-
-def run_backfill(lines: DataFrame, target: str, load: int | None = None) -> None:
-    """Parse landed lines, quarantine the malformed ones with file and line number, and
-    write the load's counter increments. The increments of one load replace that
-    load's earlier ones, so rerunning over the same files leaves the counters unchanged."""
-    load = load_id(lines) if load is None else load
-    found = clicks.line_clicks(lines)
-    increments = counters.counter_increments(clicks.enrich_calendar(found))
-    store.write_batch(increments, target, store.COUNTERS, load, partition_by=["counter"])
-    bad = clicks.malformed_lines(lines)
-    store.write_batch(bad, target, store.QUARANTINE, load)
+    store.write_files(increments, files, target, store.FILE_COUNTERS)
+    store.write_files(clicks.malformed_lines(lines), files, target, store.FILE_QUARANTINE)
+
+
+def backfill_text_files(spark: SparkSession, path: str, target: str) -> None:
+    """Load the landed text files under ``path`` into the counters of ``target``."""
+    run_backfill(read_landed_lines(spark, path), target)
 
 
 def backfill_counters_job(spark: SparkSession, tables_dir: str) -> DataFrame:

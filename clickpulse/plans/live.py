@@ -148,7 +148,7 @@ def sampled_hourly_estimate(
     so only the sampled messages are parsed and shuffled.
     """
     msgs = approx.keep_sample(_messages(spark, tables_dir), fraction, seed, clicks.MESSAGE_KEY)
-    return approx.sampled_hourly_estimate(clicks.message_clicks(msgs, columns=TIME), fraction)
+    return approx.sampled_hourly_estimate(clicks.message_clicks(msgs, "drop", columns=TIME), fraction)
 
 
 def lateness_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,7 +186,7 @@ def raw_click_table(spark: SparkSession, tables_dir: str, as_of: str = RAW_AS_OF
     msgs = _messages(spark, tables_dir).filter(
         (F.col("timestamp") <= a) & (F.col("timestamp") > a - F.expr("INTERVAL 600 SECONDS"))
     )
-    writes = serving.raw_writes(clicks.message_clicks(msgs, distinct=False))
+    writes = serving.raw_writes(clicks.message_clicks(msgs, "drop", distinct=False))
     return serving.raw_table_at(writes, a)
 
 
@@ -208,7 +208,7 @@ def partition_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _clicks_any_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Clicks without removing copies, for results a copy cannot change.
-    return clicks.message_clicks(_messages(spark, tables_dir), distinct=False)
+    return clicks.message_clicks(_messages(spark, tables_dir), "drop", distinct=False)
 
 
 def click_rate_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

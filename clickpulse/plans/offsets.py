@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,18 +51,10 @@ def comma_corrupted_places(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def generate_live_clicks(
-    spark: SparkSession, tables_dir: str, run_minutes: int | None = None, seed: int = 42
+    spark: SparkSession, tables_dir: str, run_minutes: int = generate.DEFAULT_RUN_MINUTES, seed: int = 42
 ) -> DataFrame:
-    """Synthetic live bursts, places drawn from the place list.
-
-    Unless ``run_minutes`` is given, the run is long enough to produce about as many
-    clicks as the live topic holds messages (at least the default five minutes).
-    """
+    """Synthetic live bursts over five minutes, places drawn from the place list."""
     ensure_utc(spark)
-    if run_minutes is None:
-        per_minute = generate.MEAN_BURST * 60_000 / generate.DEFAULT_SLEEP_MS
-        messages = read_table(spark, tables_dir, "click_messages").count()
-        run_minutes = max(generate.DEFAULT_RUN_MINUTES, math.ceil(messages / per_minute))
     places_df = read_table(spark, tables_dir, "geo_places")
     return generate.generate_live_clicks(spark, places_df, run_minutes=run_minutes, seed=seed)
 

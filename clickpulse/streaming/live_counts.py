@@ -24,7 +24,7 @@ WINDOW = "1 second"
 SINGLE_WATERMARK = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
-def windowed_counts(messages: DataFrame, lateness: str = LATENESS, size: str = WINDOW, on_error: str = "drop") -> DataFrame:
+def windowed_counts(messages: DataFrame, lateness: str = LATENESS, size: str = WINDOW, on_error: str = "fail") -> DataFrame:
     """Running counts per tumbling window, as a stream: ``[click_time (window end), click_count INT]``.
 
     A click is dropped when its window ends at or before the watermark (greatest
@@ -53,7 +53,7 @@ def start_live_count_job(
     lateness: str = LATENESS,
     trigger: dict | None = None,
     query_name: str = "live_counts",
-    on_error: str = "drop",
+    on_error: str = "fail",
 ) -> StreamingQuery:
     """Start the live count in update mode, writing each trigger's revisions.
 
@@ -74,9 +74,18 @@ def start_live_count_job(
     # Late rows are judged against the watermark of the current trigger (the greatest
     # click time of all earlier triggers minus the lateness), for both the copy filter
     # and the count, which share one event-time column. This session setting selects
-    # that single-watermark rule; it applies to queries started from this session.
-    messages.sparkSession.conf.set(SINGLE_WATERMARK, "false")
-    return writer.start()
+    # that single-watermark rule. A query keeps the settings it started with, so the
+    # session gets its own back.
+    conf = messages.sparkSession.conf
+    before = conf.get(SINGLE_WATERMARK, None)
+    conf.set(SINGLE_WATERMARK, "false")
+    try:
+        return writer.start()
+    finally:
+        if before is None:
+            conf.unset(SINGLE_WATERMARK)
+        else:
+            conf.set(SINGLE_WATERMARK, before)
 
 
 def revisions_log(spark, target: str) -> DataFrame:

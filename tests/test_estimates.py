@@ -37,7 +37,7 @@ def test_quantiles_rank_error(spark, sf001):
 
 
 def test_heavy_hitters_tolerance(spark, sf001):
-    c = clicks.message_clicks(read_table(spark, sf001, "click_messages"))
+    c = clicks.message_clicks(read_table(spark, sf001, "click_messages"), "drop")
     exact = {(r.country, r.city): r.click_count for r in c.groupBy("country", "city").count().withColumnRenamed("count", "click_count").collect()}
     n = sum(exact.values())
     found = {(r.country, r.city): r.click_count for r in live.heavy_hitter_places(spark, sf001).collect()}
@@ -55,7 +55,7 @@ def test_sample_is_seeded_and_unbiased(spark, sf001):
     b = sorted(map(tuple, live.sampled_hourly_estimate(spark.newSession(), sf001, seed=7).collect()))
     assert a == b
     exact = {}
-    for r in clicks.message_clicks(read_table(spark, sf001, "click_messages")).select(approx.hour_start().alias("h")).collect():
+    for r in clicks.message_clicks(read_table(spark, sf001, "click_messages"), "drop").select(approx.hour_start().alias("h")).collect():
         exact[r.h] = exact.get(r.h, 0) + 1
     for hour, sampled, estimate in a:
         n = exact[hour]
@@ -165,7 +165,7 @@ def test_forecast_constant_rate(spark):
 
 
 def test_forecast_beats_stale_mean_on_held_out_minute(spark, sf001):
-    c = clicks.message_clicks(read_table(spark, sf001, "click_messages")).select("click_time")
+    c = clicks.message_clicks(read_table(spark, sf001, "click_messages"), "drop").select("click_time")
     per_second = {r.s: r.n for r in c.groupBy(F.unix_seconds("click_time").alias("s")).agg(F.count(F.lit(1)).alias("n")).collect()}
     cut = max(per_second) - 60
     train = c.filter(F.unix_seconds("click_time") <= cut)

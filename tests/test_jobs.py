@@ -33,7 +33,7 @@ def test_backfill_rerun_leaves_counters_unchanged(spark):
     jobs.run_backfill(_lines(spark), target)
     again = sorted(map(tuple, store.read_counters(spark, target).collect()))
     assert first == again
-    expected = counters.counter_increments(clicks.enrich_calendar(clicks.line_clicks(_lines(spark))))
+    expected = counters.counter_increments(clicks.enrich_calendar(clicks.line_clicks(_lines(spark), "drop")))
     assert first == sorted(map(tuple, expected.select("counter", "key1", "key2", "click_count").collect()))
     years = {r.key1: r.click_count for r in store.read_counters(spark, target).filter("counter = 'year'").collect()}
     assert years == {"2024": 2, "2025": 1}
@@ -42,10 +42,42 @@ def test_backfill_rerun_leaves_counters_unchanged(spark):
 def test_backfill_quarantines_with_location(spark):
     target = tempfile.mkdtemp(prefix="clickpulse-backfill-")
     jobs.run_backfill(_lines(spark), target)
-    bad = {(r.source_file, r.line_no): r.reason for r in store.read_quarantine(spark, target).collect()}
+    bad = {(r.source_file, r.line_no): r.reason for r in store.read_quarantined_lines(spark, target).collect()}
     assert bad == {("a.txt", 3): "too_few_fields", ("b.txt", 1): "empty"}
 
 
+def _years(spark, target):
+    return {r.key1: r.click_count for r in store.read_counters(spark, target).filter("counter = 'year'").collect()}
+
+
+def test_backfill_of_a_growing_folder_and_an_emptied_file(spark):
+    target = tempfile.mkdtemp(prefix="clickpulse-backfill-")
+    jobs.run_backfill(_lines(spark).filter("source_file = 'a.txt'"), target)
+    jobs.run_backfill(_lines(spark), target)
+    assert _years(spark, target) == {"2024": 2, "2025": 1}
+    emptied = spark.createDataFrame([("a.txt", 1, "")], "source_file string, line_no long, value string")
+    jobs.run_backfill(emptied, target)
+    assert _years(spark, target) == {"2025": 1}
+
+
+def test_backfill_after_a_rollup_counts(spark):
+    target = tempfile.mkdtemp(prefix="clickpulse-backfill-")
+    streamed = counters.counter_increments(clicks.enrich_calendar(clicks.line_clicks(_lines(spark), "drop")))
+    store.write_batch(streamed, target, store.COUNTERS, 7, partition_by=["counter"])
+    store.rollup_counters(spark, target, 7)
+    jobs.run_backfill(_lines(spark), target)
+    assert _years(spark, target) == {"2024": 4, "2025": 2}
+
+
+def test_backfill_from_text_files(spark):
+    target = tempfile.mkdtemp(prefix="clickpulse-backfill-")
+    with open(f"{target}/clicks.txt", "w") as f:
+        f.write("2024-01-01 00:00:00,US,Austin\nno click\n2025-01-01 00:00:00,FR,Paris\n")
+    jobs.backfill_text_files(spark, f"{target}/clicks.txt", f"{target}/tables")
+    assert _years(spark, f"{target}/tables") == {"2024": 1, "2025": 1}
+    assert [r.line_no for r in store.read_quarantined_lines(spark, f"{target}/tables").collect()] == [2]
+
+
 def test_backfill_month_rollover_and_names(spark):
     target = tempfile.mkdtemp(prefix="clickpulse-backfill-")
     jobs.run_backfill(_lines(spark), target)

@@ -121,7 +121,7 @@ def test_live_count_restart_resumes(spark):
 
 
 def _batch_counters(spark, msgs):
-    return sorted(map(tuple, counters.counter_increments(click_ops.enrich_calendar(click_ops.message_clicks(msgs))).collect()))
+    return sorted(map(tuple, counters.counter_increments(click_ops.enrich_calendar(click_ops.message_clicks(msgs, "drop"))).collect()))
 
 
 def test_counter_job_restart_and_copies(spark):
@@ -132,10 +132,10 @@ def test_counter_job_restart_and_copies(spark):
     for df in parts[:2]:
         land.add(df)
     target, ck = f"{land.base}/out", f"{land.base}/ck"
-    counter_job.start_counter_job(land.stream(), target, ck, trigger={"availableNow": True}).awaitTermination()
+    counter_job.start_counter_job(land.stream(), target, ck, "drop", trigger={"availableNow": True}).awaitTermination()
     for df in parts[2:] + [bad]:
         land.add(df)
-    counter_job.start_counter_job(land.stream(), target, ck, trigger={"availableNow": True}).awaitTermination()
+    counter_job.start_counter_job(land.stream(), target, ck, "drop", trigger={"availableNow": True}).awaitTermination()
     everything = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3]).unionByName(bad)
     got = sorted(map(tuple, store.read_counters(spark, target).select("counter", "key1", "key2", "click_count").collect()))
     assert got == _batch_counters(spark, everything)
@@ -148,6 +148,23 @@ def test_counter_job_restart_and_copies(spark):
     assert raw == everything.filter(F.col("offset") != 5).select("value").distinct().count()
 
 
+def test_counter_job_counts_a_lagging_partition(spark):
+    """One partition arrives half an hour behind the other, with copies and a restart."""
+    land = Landing(spark)
+    target, ck = f"{land.base}/out", f"{land.base}/ck"
+    start = dt.datetime(2018, 6, 1, 12, 0)
+    for k in range(6):
+        lag = dt.timedelta(minutes=30 * (k % 2))
+        arrived = start + dt.timedelta(minutes=20 * k) - lag
+        rows = [("web-clicks", k % 2, 10 * k + j, None, f"2018-06-01 12:0{k}:0{j},US,Austin".encode(), arrived, 0) for j in range(3)]
+        land.add(spark.createDataFrame(rows + rows[:1], STORED_MESSAGE))
+        if k in (2, 5):
+            counter_job.start_counter_job(land.stream(), target, ck, trigger={"availableNow": True}).awaitTermination()
+    totals = {r.counter: r.clicks for r in counter_job.counter_table_totals(spark, target).collect()}
+    assert totals == {name: 18 for name, _ in counters.COUNTERS}
+    assert store.read_raw_table(spark, target).count() == 18
+
+
 def test_counter_batch_replay_replaces(spark):
     target = tempfile.mkdtemp(prefix="clickpulse-replay-")
     b0, b1 = _messages(spark, STEPS[0], 0), _messages(spark, STEPS[1], 1)

@@ -85,7 +85,7 @@ GOLDEN = [
 
 def _golden_clicks(spark):
     lines = spark.createDataFrame([(f"f", i + 1, v) for i, v in enumerate(GOLDEN)], "source_file string, line_no long, value string")
-    return clicks.enrich_calendar(clicks.line_clicks(lines))
+    return clicks.enrich_calendar(clicks.line_clicks(lines, "drop"))
 
 
 def test_golden_counters(spark):
@@ -160,7 +160,7 @@ def test_encode_round_trip(spark):
          ("f", 4, "2018-06-01 00:00:00,CHAD,N'DJAMENA")],
         "source_file string, line_no long, value string",
     )
-    parsed = clicks.line_clicks(lines)
+    parsed = clicks.line_clicks(lines, "drop")
     encoded = parsed.select("line_no", "click_time", "country", "city", wire.encode_click_line("click_time", "country", "city").alias("line"))
     back = clicks.line_clicks(encoded.select(F.lit("g").alias("source_file"), "line_no", F.col("line").alias("value")))
     assert sorted(map(tuple, parsed.select("line_no", "click_time", "country", "city").collect())) == sorted(
