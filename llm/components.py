@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import gc
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +12,13 @@ from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """A new folder for intermediate tables under ``spark.checkpoint.dir``, which all executors must reach."""
+    """A new folder for intermediate tables under ``spark.checkpoint.dir``, which all executors must reach.
+
+    Without that setting a session on one machine gets a temporary folder; a cluster has none to offer.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        base = f"file://{tempfile.mkdtemp(prefix='corpus-')}"
     if not base:
         raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return f"{base.rstrip('/')}/{uuid.uuid4().hex}"
