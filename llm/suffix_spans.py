@@ -118,6 +118,12 @@ def shared_runs(docs: DataFrame, length: int = STRING_BYTES, gram: int = GRAM_BY
     return places.repartition(to).sortWithinPartitions("gram").mapInArrow(share, "doc long, span long")
 
 
+def _copied(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, at_once: int = 1 << 14) -> bytes:
+    """The bytes of all ranges, one after the other; few ranges at once, as each byte takes some numbers to find."""
+    parts = (slice(i, i + at_once) for i in range(0, len(starts), at_once))
+    return b"".join(data[repeated_ranges(starts[x], sizes[x])].tobytes() for x in parts)
+
+
 def fragments(docs: DataFrame, length: int = STRING_BYTES, gram: int = GRAM_BYTES) -> DataFrame:
     """``text`` that holds ``n`` whole strings from byte ``at`` on, for each of the documents' runs.
 
@@ -144,7 +150,7 @@ def fragments(docs: DataFrame, length: int = STRING_BYTES, gram: int = GRAM_BYTE
                 first[order] = np.repeat(doc[order][heads], _sizes(heads, len(order)))
                 later = doc > first
                 sizes = np.where(later, 0, sizes)
-                data = pa.py_buffer(chunk.data[repeated_ranges(start, sizes)].tobytes())
+                data = pa.py_buffer(_copied(chunk.data, start, sizes))
                 bounds = pa.py_buffer(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
                 key = np.where(later, mix(content + start.astype(np.uint64) + mix(doc.astype(np.uint64))), key)
                 columns = [pa.array(x) for x in (key.view(np.int64), doc, version, start - chunk.offsets[text], n.astype(np.int32))]
