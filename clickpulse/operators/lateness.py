@@ -35,48 +35,33 @@ def window_end_micros(t: Column | str = "click_time") -> Column:
     return (F.unix_seconds(F.col(t) if isinstance(t, str) else t) + 1) * F.lit(1_000_000)
 
 
-def batch_watermarks(
+def kept_and_dropped(
     clicks: DataFrame,
     delay_seconds: int = DEFAULT_DELAY_SECONDS,
     batch_seconds: int = DEFAULT_BATCH_SECONDS,
 ) -> DataFrame:
-    """Per batch (``batch`` = message timestamp in whole ``batch_seconds`` since the epoch):
-    ``watermark_us``, the greatest click time of all earlier batches minus the delay
-    (null for the first batch)."""
-    per_batch = clicks.groupBy(
-        F.floor(F.unix_micros("timestamp") / F.lit(batch_seconds * 1_000_000)).alias("batch")
-    ).agg(F.max(F.unix_micros("click_time")).alias("max_us"))
+    """Per one-second window end: clicks the watermark keeps and drops.
+
+    A batch is ``batch_seconds`` of message timestamps, aligned to the epoch. A window's
+    clicks are dropped when it ends at or before the batch's watermark: the greatest click
+    time of all earlier batches minus the delay (none for the first batch).
+    """
+    # All clicks of a batch and second share their fate, so only their counts are joined.
+    # Both sides of the join use both values, which lets Spark compute the counts once.
+    counts = clicks.groupBy(
+        F.floor(F.unix_micros("timestamp") / F.lit(batch_seconds * 1_000_000)).alias("batch"),
+        F.unix_seconds("click_time").alias("second"),
+    ).agg(F.count(F.lit(1)).alias("clicks"), F.max(F.unix_micros("click_time")).alias("max_us"))
+    counts = counts.filter((F.col("clicks") > 0) & F.col("max_us").isNotNull())
     # One row per micro-batch of the run: the streaming engine keeps this one value too.
     earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    return per_batch.select(
+    marks = counts.groupBy("batch").agg(F.max("max_us").alias("max_us")).select(
         "batch", (F.max("max_us").over(earlier) - F.lit(delay_seconds * 1_000_000)).alias("watermark_us")
     )
-
-
-def mark_watermark_drops(
-    clicks: DataFrame,
-    delay_seconds: int = DEFAULT_DELAY_SECONDS,
-    batch_seconds: int = DEFAULT_BATCH_SECONDS,
-) -> DataFrame:
-    """Clicks with ``dropped``: true when their window end is at or before their batch's watermark."""
-    batch = F.floor(F.unix_micros("timestamp") / F.lit(batch_seconds * 1_000_000))
-    marks = batch_watermarks(clicks, delay_seconds, batch_seconds)
-    tagged = clicks.withColumn("batch", batch).join(marks, "batch")
-    return tagged.withColumn(
-        "dropped", F.coalesce(window_end_micros() <= F.col("watermark_us"), F.lit(False))
-    )
-
-
-def kept_and_dropped(
-    clicks: DataFrame,
-    delay_seconds: int = DEFAULT_DELAY_SECONDS,
-    batch_seconds: int = DEFAULT_BATCH_SECONDS,
-) -> DataFrame:
-    """Per one-second window end: clicks the watermark keeps and drops."""
-    marked = mark_watermark_drops(clicks, delay_seconds, batch_seconds)
-    return marked.groupBy(F.timestamp_seconds(F.unix_seconds("click_time") + 1).alias("click_time")).agg(
-        F.sum(F.when(~F.col("dropped"), 1).otherwise(0)).cast("long").alias("kept"),
-        F.sum(F.when(F.col("dropped"), 1).otherwise(0)).cast("long").alias("dropped"),
+    late = F.coalesce((F.col("second") + 1) * F.lit(1_000_000) <= F.col("watermark_us"), F.lit(False))
+    return counts.drop("max_us").join(marks, "batch", "left").groupBy(F.timestamp_seconds(F.col("second") + 1).alias("click_time")).agg(
+        F.sum(F.when(~late, F.col("clicks")).otherwise(0)).alias("kept"),
+        F.sum(F.when(late, F.col("clicks")).otherwise(0)).alias("dropped"),
     )
 
 

@@ -53,17 +53,18 @@ def interval_store_at(
     """The per-second table as it stood at ``as_of``: ``click_time, click_count, written_at``.
 
     ``time_filter`` (a predicate on ``click_time``) restricts the keys before they
-    are resolved, so it reaches the Parquet scan as a pushed filter.
+    are resolved, so it reaches the Parquet scan as a pushed filter. So do both bounds
+    of the write time: a second is visible if any of its writes has not expired, and
+    then its latest write is among those.
     """
     a = as_timestamp(as_of)
-    w = writes.filter(F.col("written_at") <= a)
+    w = writes.filter((F.col("written_at") <= a) & (F.col("written_at") > a - F.expr(f"INTERVAL {ttl_seconds} SECONDS")))
     if time_filter is not None:
         w = w.filter(time_filter)
-    latest = w.groupBy("click_time").agg(
+    return w.groupBy("click_time").agg(
         F.max_by("click_count", write_order()).alias("click_count"),
         F.max("written_at").alias("written_at"),
     )
-    return latest.filter(F.col("written_at") + F.expr(f"INTERVAL {ttl_seconds} SECONDS") > a)
 
 
 def interval_versions(writes: DataFrame, ttl_seconds: int = SERVING_TTL_SECONDS) -> DataFrame:

@@ -62,3 +62,16 @@ def test_trailing_series_pushes_time_bounds(spark, sf001):
 def test_store_resolution_stays_hash_based(spark, sf001):
     assert "SortAggregate" not in _plan(dashboard.interval_serving_state(spark, sf001))
     assert "SortAggregate" not in _plan(dashboard.interval_revision_stats(spark, sf001))
+
+
+def test_store_reads_only_writes_that_can_be_visible(spark, sf001):
+    pushed = _pushed_filters(dashboard.interval_serving_state(spark, sf001))
+    assert "LessThanOrEqual(written_at" in pushed and "GreaterThan(written_at" in pushed
+
+
+def test_late_drops_read_the_topic_once(spark, sf001):
+    df = live.late_drop_per_window(spark, sf001)
+    df.collect()  # exchanges are shared while the query runs
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "isFinalPlan=true" in final
+    assert final.count("FileScan parquet") == 1
