@@ -3,9 +3,9 @@
 Every window of twenty words is an edge of the graph. Windows are dealt by the least-hashed
 short run of words inside them, which equal windows share, so all copies of an edge meet.
 Edges that occur once are dropped. Neighbouring edges with the same occurrences form pieces,
-and joins chain pieces that always follow each other into nonbranching paths. Each
-occurrence of a path carries its source coordinates and content; those that agree with the
-first occurrence, but are not the first, are removed.
+and joins chain pieces that always follow each other into nonbranching paths. Edges are short
+hashes, so each occurrence of a path is verified by the words at its source coordinates; those
+with the words of an earlier occurrence are removed.
 
 A null text has no words. Rows without an id come last in the order. Rows that repeat in full
 count as one document and get equal results. An empty table gives an empty result.
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from llm.components import shared_folder, stored
-from llm.texts import NOT_WHITE, chunks, keyed, least_places, mix, repeated_ranges, whole_groups, window_hashes
+from llm.texts import NOT_WHITE, chunks, keyed, least_places, mix, repeated_ranges, span_hashes, whole_groups, window_hashes
 
 WINDOW_WORDS = 20
 GRAM_WORDS = 4
@@ -29,6 +29,7 @@ EDGE_BYTES = 5
 
 _RUN = "gram long, doc long, version int, at int, n int, edges binary"
 _PIECE = "gram long, edge long, doc long, version int, at int, n int"
+_SPAN = "path long, doc long, version int, at int, n int, words long"
 
 
 def _pack(values: np.ndarray) -> np.ndarray:
@@ -144,7 +145,7 @@ def _piece_batch(gram: pa.Array, edge: pa.Array, doc: np.ndarray, version: np.nd
 
 
 def paths(pieces: DataFrame) -> DataFrame:
-    """Every occurrence of a nonbranching path: ``path``, ``doc``, ``version``, ``at``, ``n`` edges, ``content``."""
+    """Every occurrence of a nonbranching path: ``path``, ``doc``, ``version``, ``at``, ``n`` edges."""
     order = Window.partitionBy("doc", "version").orderBy("at")
     placed = pieces.select(F.struct("gram", "edge").alias("piece"), "doc", "version", "at", "n").withColumns({
         "next": F.when(F.lead("at").over(order) == F.col("at") + F.col("n"), F.lead("piece").over(order)),
@@ -159,18 +160,45 @@ def paths(pieces: DataFrame) -> DataFrame:
     before, after = neighbours.where("next is not null").alias("x"), neighbours.where("last is not null").alias("y")
     chained = before.join(after, (F.col("x.next") == F.col("y.piece")) & (F.col("y.last") == F.col("x.piece"))).select("y.piece", F.lit(0).alias("head"))
     numbered = placed.join(chained, "piece", "left").withColumn("path", F.sum(F.coalesce("head", F.lit(1))).over(order))
-    return numbered.groupBy("doc", "version", "path").agg(
-        F.min_by("piece", "at").alias("first"), F.min("at").alias("at"), F.sum("n").alias("n"), F.sum(F.xxhash64("piece").cast("decimal(20,0)")).alias("content")
-    ).select(F.col("first").alias("path"), "doc", "version", "at", "n", "content")
+    occurrences = numbered.groupBy("doc", "version", "path").agg(F.min_by("piece", "at").alias("first"), F.min("at").alias("at"), F.sum("n").cast("int").alias("n"))
+    return occurrences.select(F.xxhash64("first").alias("path"), "doc", "version", "at", "n")
+
+
+def with_words(docs: DataFrame, spans: DataFrame, window: int) -> DataFrame:
+    """The spans with ``words``, a hash of all words that stand at their place in the documents."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch.column("text")):
+                chunk.find_words(NOT_WHITE)
+                part = batch.slice(chunk.first_row, chunk.size)
+                owner = np.repeat(np.arange(chunk.size), part.column("at").value_lengths().to_numpy(zero_copy_only=False))
+                path, at, n = (part.column(x).flatten() for x in ("path", "at", "n"))
+                starts = chunk.first[owner] + at.to_numpy(zero_copy_only=False)
+                # Mixed words give a hash that does not depend on that of the edges.
+                words = span_hashes(mix(chunk.word_hashes()), starts, starts + n.to_numpy(zero_copy_only=False) + window - 1)
+                doc, version = (part.column(x).take(pa.array(owner)) for x in ("doc", "version"))
+                yield pa.RecordBatch.from_arrays([path, doc, version, at, n, pa.array(words.view(np.int64))], [x.split()[0] for x in _SPAN.split(", ")])
+
+    of_text = spans.groupBy("doc", "version").agg(F.collect_list(F.struct("path", "at", "n")).alias("span"))
+    placed = docs.join(of_text, ["doc", "version"]).select("doc", "version", "text", "span.path", "span.at", "span.n")
+    return placed.mapInArrow(read, _SPAN).distinct()
 
 
 def later_spans(docs: DataFrame, folder: str, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS) -> DataFrame:
     """``doc``, ``version``, ``at``, ``n``: runs of ``n`` windows from word ``at`` that all stand earlier too."""
     pieces = stored(repeated_pieces(edge_runs(docs, window, gram)), folder, "pieces")
-    occurrences = paths(pieces.where("gram is not null"))
+    # Stored first, so that the shuffles of the paths are gone when the texts are shuffled.
+    occurrences = stored(paths(pieces.where("gram is not null")), folder, "paths")
+    spans = stored(with_words(docs, occurrences, window), folder, "spans")
+    # Where different words got equal edges, some windows of a path can still be equal: each is compared by itself.
+    mixed = spans.groupBy("path").agg(F.min("words").alias("low"), F.max("words").alias("high")).where("low <> high").select("path")
+    if not mixed.isEmpty():
+        windows = spans.join(mixed, "path", "left_semi").select("path", "doc", "version", F.explode(F.expr("sequence(at, at + n - 1)")).alias("at"), F.lit(1).alias("n"))
+        spans = stored(spans.join(mixed, "path", "left_anti").union(with_words(docs, windows, window)), folder, "compared-spans")
     source = F.struct("doc", "version", "at")
-    firsts = occurrences.groupBy("path", "n", "content").agg(F.min(source).alias("source"))
-    later = occurrences.join(firsts, ["path", "n", "content"]).where(source > F.col("source"))
+    firsts = spans.groupBy("path", "words").agg(F.min(source).alias("source"))
+    later = spans.join(firsts, ["path", "words"]).where(source > F.col("source"))
     return pieces.where("gram is null").select("doc", "version", "at", "n").union(later.select("doc", "version", "at", "n"))
 
 

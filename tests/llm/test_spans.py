@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from llm import debruijn_spans, suffix_spans
+from llm.texts import keyed
 
 LAST = 2**63 - 1
 
@@ -15,7 +16,7 @@ def _texts(docs):
     return sorted(rows)
 
 
-def test_repeated_words_go(docs, folder):
+def _check_words(docs, folder):
     seen, expected = set(), {}
     for doc, text in _texts(docs):
         words, gone = text.split(), set()
@@ -31,6 +32,18 @@ def test_repeated_words_go(docs, folder):
     assert any(removed for _, removed, _ in expected.values())
 
 
+def test_repeated_words_go(docs, folder):
+    _check_words(docs, folder)
+
+
+def test_different_words_with_equal_edges_stay(spark, folder):
+    # The windows that end in these two words are equal in all bytes that edges keep.
+    start, ends = [f"w{i}" for i in range(28, 48)], ("x1677180", "x3679975")
+    texts = [" ".join(x) for x in ([*start[1:], ends[0]], [*start[1:], ends[1]], [*start, ends[0]], [*start, ends[1]])]
+    _check_words(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4, "doc_id"), folder)
+    assert debruijn_spans.later_spans(keyed(spark.createDataFrame(list(enumerate(texts[:2])), "doc_id long, text string").repartition(4, "doc_id")), folder + "2").count() == 0
+
+
 def test_repeated_bytes_go(docs, folder):
     seen, expected = {}, {}
     for doc, text in _texts(docs):
