@@ -106,6 +106,11 @@ def repeated_pieces(runs: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "gram"):
+            # Rows that repeat in full, but came in different batches, give the same runs at the same places.
+            places = [table.column(x).to_numpy() for x in ("gram", "doc", "version", "at")]
+            again = np.all([x[1:] == x[:-1] for x in places], axis=0)
+            if again.any():
+                table = table.filter(pa.array(np.concatenate([[True], ~again])))
             gram, doc, version, at, n = (table.column(x).to_numpy() for x in ("gram", "doc", "version", "at", "n"))
             data = table.column("edges").combine_chunks()
             data = data if isinstance(data, pa.Array) else data.chunk(0)
@@ -136,7 +141,7 @@ def repeated_pieces(runs: DataFrame) -> DataFrame:
                 within = cut - np.searchsorted(rows, row)
                 yield _piece_batch(pa.array(gram[row]), pa.array(edges[cut].view(np.int64)), doc[row], version[row], at[row] + within, length)
 
-    return runs.repartition("gram").sortWithinPartitions("gram").mapInArrow(read, _PIECE)
+    return runs.repartition("gram").sortWithinPartitions("gram", "doc", "version", "at").mapInArrow(read, _PIECE)
 
 
 def _piece_batch(gram: pa.Array, edge: pa.Array, doc: np.ndarray, version: np.ndarray, at: np.ndarray, n: np.ndarray) -> pa.RecordBatch:

@@ -7,6 +7,7 @@ import pytest
 
 from llm import debruijn_spans, suffix_spans
 from llm.texts import keyed
+from tests.llm.conftest import prose
 
 LAST = 2**63 - 1
 
@@ -44,6 +45,12 @@ def test_different_words_with_equal_edges_stay(spark, folder):
     assert debruijn_spans.later_spans(keyed(spark.createDataFrame(list(enumerate(texts[:2])), "doc_id long, text string").repartition(4, "doc_id")), folder + "2").count() == 0
 
 
+def test_rows_that_repeat_in_other_partitions_count_once(spark, folder):
+    shared = prose(1, 60)
+    rows = [(i, prose(i + 2, 40) + shared) for i in (0, 1, 2, 0, 2)]
+    _check_words(spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), "doc_id long, text string"), folder)
+
+
 def test_repeated_bytes_go(docs, folder):
     seen, expected = {}, {}
     for doc, text in _texts(docs):
