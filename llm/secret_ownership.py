@@ -3,8 +3,8 @@
 Three kinds of spans are always reported: values assigned to a password-like name, access
 key ids, and long hexadecimal numbers. The hash of every candidate is counted over distinct
 repositories and owners of the whole corpus. Other long tokens of mixed capitals, small
-letters and digits are added as kind ``owned`` if a single owner holds them; a token that
-several owners hold is an example that people copy.
+letters and digits are added as kind ``owned`` unless at least ``COPIED_OWNERS`` owners hold
+them: such a token is an example that people copy.
 
 Everything is a column expression. Nulls read as empty texts; a missing owner counts as one
 owner. Repeated rows get equal results; an empty table gives an empty result. Offsets are in
@@ -76,7 +76,7 @@ def secrets(docs: DataFrame, folder: str, repository: str = "doc_id", owner: str
     found = stored(rows, folder, "secret-candidates")
     each = found.where(F.size("spans") > 0).select("doc", "version", "repository", "owner", F.explode("spans").alias("span")).select("*", "span.hash")
     judged = each.drop("owner", "repository").distinct().join(ownership(each), "hash")
-    kept = judged.where((F.col("span.kind") != "owned") | (F.col("owners") == 1))
+    kept = judged.where((F.col("span.kind") != "owned") | (F.col("owners") < COPIED_OWNERS))
     span = F.struct("span.start", "span.rank", "span.kind", "span.stop", "span.hash", "repositories", "owners")
     # An added token that overlaps a span of another kind says nothing new.
     spans = kept.groupBy("doc", "version").agg(F.sort_array(F.collect_list(span)).alias("all"))

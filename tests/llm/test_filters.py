@@ -72,8 +72,9 @@ def test_secret_spans_and_masks(spark, folder):
     text = rows[0][1]
     assert got[1] == [("assign", 2, text.index('" and')), ("access", text.index(key), len(text))]
     assert got == {**got, 2: [("hex", 0, 32)], 3: [], 4: [("owned", 4, 32)], 5: [("assign", 0, 23)]}
-    shared = docs.union(spark.createDataFrame([(6, own, "s6", 5)], docs.schema))
-    assert {r.doc_id: len(r.spans) for r in secret_ownership.secrets(shared, folder + "2").collect()}[4] == 0
+    for owners, found in ((2, 1), (3, 0)):
+        shared = docs.union(spark.createDataFrame([(4 + i, own, f"s{4 + i}", 5) for i in range(2, owners + 1)], docs.schema))
+        assert {r.doc_id: len(r.spans) for r in secret_ownership.secrets(shared, f"{folder}-{owners}").collect()}[4] == found
     masked = {r.doc_id: r for r in secret_ownership.mask_secrets(docs, folder + "3").collect()}
     assert masked[4].text == "use [secret] here" and masked[4].n_chars == 17 and masked[3].text is None
     assert not re.search("AKIA|ab1", masked[1].text)
