@@ -25,6 +25,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from llm.warc_derivatives import IN_HEAD
+
 TRAINING_PAGES = 400
 TREES, TREE_DEPTH = 15, 4
 
@@ -46,6 +48,7 @@ BESIDE_WORDS = frozenset(
 )
 
 _TOKENS = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>|[^<]+|<""", re.S)
+_IN_HEAD = re.compile(IN_HEAD, re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
@@ -89,7 +92,7 @@ class Page:
                         self.pieces.append((stack[-1][1], " "))
             elif tag in HIDDEN:
                 if not attributes.endswith("/"):
-                    end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(source, at)
+                    end = _IN_HEAD.match(source, at) if tag == "head" else re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(source, at)
                     at = end.end() if end else len(source)
             elif tag in EMPTY:
                 self.pieces.append((node, " ") if tag in ("br", "hr") else (node, ""))

@@ -31,7 +31,9 @@ _IDS = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # the name space for a
 RECORD = """record_type string, record_id string, refers_to string, concurrent_to string, target_uri string, date string,
 content_type string, source_status int, source_content_type string, source_payload_digest string, block_digest string, block string"""
 
-_UNSEEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|title|head)\b.*?(?:</\1\s*>|$)", re.S | re.I)
+#: What follows a head's start tag and belongs to the head: its end tag may be missing.
+IN_HEAD = r"(?:\s+|<!--.*?(?:-->|$)|<(?P<inner>script|style|noscript|template|title)\b.*?(?:</(?P=inner)\s*>|$)|</?(?:meta|link|base)\b[^>]*>)*+(?:</head\s*>)?"
+_UNSEEN = re.compile(rf"<!--.*?(?:-->|$)|<(script|style|noscript|template|title)\b.*?(?:</\1\s*>|$)|<head\b[^>]*>{IN_HEAD}", re.S | re.I)
 _TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
 _LINK = re.compile(r"""<a\s[^>]*?href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _BREAK = re.compile(r"</?(?:p|div|br|hr|h[1-6]|li|ul|ol|dl|dt|dd|tr|table|section|article|aside|nav|header|footer|form|main|blockquote|pre|figure|title|body)\b[^>]*>", re.I)

@@ -62,6 +62,14 @@ def test_main_text_of_held_out_and_odd_pages(spark):
     assert got == {1: "", 2: "", 3: "A & B Onetwo three. Four, five."}
 
 
+@pytest.mark.parametrize("rest", ["<body><p>One two.</p>", "<p>One two.</p>", "One two.", "</head><body><p>One two.</p>"])
+def test_a_head_may_lack_its_end_tag(rest):
+    source = f"<html><head><meta charset=utf-8><!-- <p> --><title>T</title><script>'<p>no</p>'</script>\n{rest}"
+    page = main_text.Page(source)
+    every = np.ones(len(page.tags) - 1)
+    assert page.text(every, every - 1) == "One two." == warc_derivatives.plain_text(source)
+
+
 @pytest.mark.parametrize("compression", ["none"])
 def test_archive_records_name_their_source(spark, tmp_path, compression):
     page = "<title>T &lt;</title><p>Grüße</p><p>an <a href='/x'>alle</a></p>".encode("latin-1")
