@@ -32,8 +32,10 @@ from llm.texts import LOWER, mix
 LEAST = 100
 LONGEST = 5
 BEST = 2000
-#: Words of a block, and of a shard of the filters.
-BLOCK_WORDS = 1 << 20
+#: A block ends with so many words or different words.
+BLOCK_WORDS, BLOCK_VOCABULARY = 1 << 23, 1 << 19
+#: Words of a row of numbers, runs in a task's filter, and words of the corpus for each shard of the filters.
+ROW_WORDS, FILTER_RUNS, SHARD_WORDS = 1 << 20, 1 << 22, 1 << 20
 #: Size of the table of frequent pairs, in bits.
 PAIR_BITS = 1 << 26
 
@@ -71,9 +73,9 @@ def text_blocks(docs: DataFrame) -> DataFrame:
                 if not known:
                     known.update((end, i + 1) for i, end in enumerate(_ENDS))
                 found = _WORDS.findall(text.as_buffer().to_pybytes().translate(_LOWER))
-                codes[lang].append(np.array([known.setdefault(w, len(known) + 1) for w in found] + [0], np.int64))
+                codes[lang].append(np.array([known.setdefault(w, len(known) + 1) for w in found] + [0], np.uint32))
                 held += len(found)
-                if held >= BLOCK_WORDS:
+                if held >= BLOCK_WORDS or sum(map(len, numbers.values())) >= BLOCK_VOCABULARY:
                     yield from blocks()
                     held = 0
         yield from blocks()
@@ -95,7 +97,12 @@ def numbered_blocks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
                 codes = np.frombuffer(batch.column("codes")[i].as_buffer(), "<u4")
                 new = np.zeros(batch.column("size")[i].as_py() + 1, "<u4")
                 new[batch.column("code")[i].values.to_numpy() + 1] = batch.column("id")[i].values.to_numpy()
-                yield pa.RecordBatch.from_arrays([batch.column("lang").slice(i, 1), pa.array([new[codes].tobytes()])], ["lang", "codes"])
+                codes = new[codes]
+                # No counted run holds a 0, so rows may end there.
+                ends = np.flatnonzero(codes == 0)
+                cuts = np.unique(ends[np.searchsorted(ends, np.arange(ROW_WORDS, ends[-1], ROW_WORDS))]).tolist()
+                for a, b in zip([0, *cuts], [*cuts, len(codes)]):
+                    yield pa.RecordBatch.from_arrays([batch.column("lang").slice(i, 1), pa.array([codes[a:b].tobytes()])], ["lang", "codes"])
 
     rows = blocks.select("block", "lang", "codes", F.size("words").alias("size")).join(known, "block")
     return rows.select("lang", "codes", "size", "code", "id").mapInArrow(rewrite, "lang string, codes binary")
@@ -141,7 +148,7 @@ def frequent_runs(blocks: DataFrame, lengths: range, least: int, shards: int, pa
                         at = np.flatnonzero(whole)
                         held[lang, n].append(codes[at[:, None] + np.arange(n)])
                         size += len(at)
-                if size >= BLOCK_WORDS:
+                if size >= FILTER_RUNS:
                     yield from filters()
                     size = 0
         yield from filters()
@@ -197,7 +204,7 @@ def best_phrases(docs: DataFrame, folder: str, least: int = LEAST, longest: int
     totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
     vocabulary = numbered(words.where(F.col("a") >= least), "lang", ["word"], folder, "vocabulary").select("lang", "word", "a", (F.col("place") + 1).alias("id"))
     codes = stored(numbered_blocks(blocks, vocabulary), folder, "codes")
-    shards = 1 << (int(words.agg(F.sum("a")).first()[0] or 1) // BLOCK_WORDS).bit_length()
+    shards = 1 << (int(words.agg(F.sum("a")).first()[0] or 1) // SHARD_WORDS).bit_length()
     pairs = stored(frequent_runs(codes, range(2, 3), least, shards), folder, "pairs")
     known = docs.sparkSession.sparkContext.broadcast(pair_table(pairs))
     runs = pairs.union(frequent_runs(codes, range(3, longest + 1), least, shards, known)).drop("bit")
