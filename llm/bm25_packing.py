@@ -14,7 +14,6 @@ empty result. Strings of special tokens inside texts are ordinary text.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from llm.byte_pairs import coder
 from llm.components import shared_folder, stored
 
 WINDOW_TOKENS = 2048
@@ -31,59 +31,9 @@ SHARD_TOKENS = 1 << 19
 #: Usual BM25 settings: saturation of a repeated term, and how far length counts.
 K1, B = 1.2, 0.75
 
-#: Words whose ids are remembered in each worker.
-REMEMBERED = 1_000_000
-
-# The tokenizer never joins a letter with a following non-letter, nor text with following
-# space, so these parts have the same ids alone as within their text.
-_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
-_PARTS = re.compile(rf"\s*[^\s{_LETTERS}]*[{_LETTERS}]+|\s*[^\s{_LETTERS}]+|\s+")
-
 _PIECE = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
-class PartTokenizer:
-    """Token ids of texts; every part is tokenized once while it is remembered."""
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.size = self.tokenizer.get_vocab_size()
-        self.kind = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, parts: list[str], joined: int = 128) -> None:
-        """Tokenize new parts; those that begin with a word go many at a time, with line feeds between them."""
-        encode = lambda texts: [np.array(x.ids, self.kind) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        (gap,) = encode(["\n"])
-        plain = [p for p in parts if p.lstrip(" ") and not p[:2].isspace() and not any(c.isspace() and c != " " for c in p)]
-        groups = [plain[i : i + joined] for i in range(0, len(plain), joined)]
-        alone = set(parts) - set(plain)
-        for group, ids in zip(groups, encode(["\n".join(g) for g in groups])):
-            cuts = np.flatnonzero(ids == gap[0]) if len(gap) == 1 else []
-            if len(cuts) == len(group) - 1:
-                bounds = [-1, *cuts.tolist(), len(ids)]
-                self.known.update((p, ids[a + 1 : b].tobytes()) for p, a, b in zip(group, bounds[:-1], bounds[1:]))
-            else:
-                alone.update(group)
-        rest = sorted(alone)
-        self.known.update((p, x.tobytes()) for p, x in zip(rest, encode(rest)))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        parts = [_PARTS.findall(t) for t in texts]
-        new = {p for text in parts for p in text if p not in self.known}
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = {p for text in parts for p in text}
-        if new:
-            self._learn(list(new))
-        known = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(known, text)), self.kind) for text in parts]
-
-
 def tokenized(docs: DataFrame, tokenizer_file: str, window: int = WINDOW_TOKENS, end: int = END_TOKEN) -> DataFrame:
     """Pieces of all documents: full windows with their sequence, leftovers without one.
 
@@ -91,16 +41,17 @@ def tokenized(docs: DataFrame, tokenizer_file: str, window: int = WINDOW_TOKENS,
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = PartTokenizer(tokenizer_file)
-        order = np.random.default_rng(3).permutation(tokenizer.size)
-        held, totals, sequence = np.zeros(tokenizer.size, np.int64), np.zeros(2, np.int64), TaskContext.get().partitionId() << 33
+        tokenizer = coder(tokenizer_file)
+        size = len(tokenizer.tokens)
+        order = np.random.default_rng(3).permutation(size)
+        held, totals, sequence = np.zeros(size, np.int64), np.zeros(2, np.int64), TaskContext.get().partitionId() << 33
         names = [x.split()[0] for x in _PIECE.split(", ")] + ["place", "seen"]
         kinds = [pa.int64()] * 6 + [pa.binary(), pa.int32(), pa.binary()]
         batch_of = lambda rows: pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part, rows = batch.slice(at, 500), []
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), tokenizer.encode([t or "" for t in part.column("text").to_pylist()])):
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), tokenizer.encode([t or "" for t in part.column("text").to_pylist()], special=False)):
                     ids = np.append(ids, tokenizer.kind.type(end))
                     terms = np.unique(ids)
                     held[terms] += 1
