@@ -51,8 +51,9 @@ def tokenized(docs: DataFrame, tokenizer_file: str, window: int = WINDOW_TOKENS,
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part, rows = batch.slice(at, 500), []
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), tokenizer.encode([t or "" for t in part.column("text").to_pylist()], special=False)):
-                    ids = np.append(ids, tokenizer.kind.type(end))
+                found, bounds = tokenizer.encode([t or "" for t in part.column("text").to_pylist()], special=False)
+                for doc_id, a, b in zip(part.column("doc_id").to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
+                    ids = np.append(found[a:b], tokenizer.kind.type(end))
                     terms = np.unique(ids)
                     held[terms] += 1
                     totals += 1, len(ids)

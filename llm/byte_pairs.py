@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from llm.texts import repeated_ranges
 
 #: Words remembered in each worker, and texts handled at once.
-REMEMBERED = 500_000
+REMEMBERED = 1_500_000
 TEXTS = 500
 #: Longer words, in bytes, do not fit the matrix.
 SHORT = 64
@@ -51,6 +51,18 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+class Numbers(dict):
+    """Numbers words in the order of their first use; ``new`` are those since the list was last emptied."""
+
+    def __init__(self):
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        self[word] = number = len(self)
+        return number
+
+
 class BytePairs:
     """A vocabulary of merges, read from a ``tokenizers`` file."""
 
@@ -73,9 +85,14 @@ class BytePairs:
         self.merged = np.array([ids[a + b] for a, b in pairs], np.int64)
         self.kind = np.dtype("<u2" if len(self.tokens) <= 1 << 16 else "<u4")
         self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
-        self.special_ids = {token: np.array([i], self.kind).tobytes() for token, i in special.items()}
+        self.special_ids = special
         self.split = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
-        self.known: dict[str, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Start anew: word i has the ids ``ids[starts[i]:starts[i] + sizes[i]]``."""
+        self.numbers, self.ids = Numbers(), np.zeros(0, self.kind)
+        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of parts; pairs with a gap (below 0) or outside the vocabulary have none."""
@@ -127,21 +144,28 @@ class BytePairs:
     def learn(self, words: list[str]) -> None:
         """Find and remember the ids of new words."""
         codes = [w.encode() for w in words]
-        sizes = np.fromiter(map(len, codes), np.int64, len(codes))
-        for i in np.flatnonzero(sizes > SHORT).tolist():
-            self.known[words[i]] = self.merge_long(self.of_byte[np.frombuffer(codes[i], np.uint8)]).astype(self.kind).tobytes()
+        lengths, found = np.fromiter(map(len, codes), np.int64, len(codes)), []
+        # A cut text never has a special token's string as a word of its own.
+        marks = [i for i, w in enumerate(words) if w in self.special_ids]
+        found += [(np.array([i]), np.array([[self.special_ids[words[i]]]])) for i in marks]
+        lengths[marks] = 0
+        found += [(np.array([i]), self.merge_long(self.of_byte[np.frombuffer(codes[i], np.uint8)])[None]) for i in np.flatnonzero(lengths > SHORT).tolist()]
         low = 0
         for high in (4, 8, 12, 16, 24, 32, SHORT):
-            some = np.flatnonzero((sizes > low) & (sizes <= high))
+            some = np.flatnonzero((lengths > low) & (lengths <= high))
             low = high
             parts = np.full((len(some), high), -1, np.int64)
-            parts[np.arange(high) < sizes[some, None]] = self.of_byte[np.frombuffer(b"".join([codes[i] for i in some.tolist()]), np.uint8)]
-            for rows, final in self.merge_rows(parts):
-                ends = np.cumsum((final >= 0).sum(1)) * self.kind.itemsize
-                data, start = final[final >= 0].astype(self.kind).tobytes(), 0
-                for i, end in zip(some[rows].tolist(), ends.tolist()):
-                    self.known[words[i]] = data[start:end]
-                    start = end
+            parts[np.arange(high) < lengths[some, None]] = self.of_byte[np.frombuffer(b"".join([codes[i] for i in some.tolist()]), np.uint8)]
+            found += [(some[rows], final) for rows, final in self.merge_rows(parts)]
+        sizes = np.zeros(len(words), np.int64)
+        for rows, final in found:
+            sizes[rows] = (final >= 0).sum(1)
+        starts = np.cumsum(sizes) - sizes
+        ids = np.zeros(sizes.sum(), self.kind)
+        for rows, final in found:
+            ids[repeated_ranges(starts[rows], sizes[rows])] = final[final >= 0]
+        self.starts, self.sizes = np.concatenate([self.starts, starts + len(self.ids)]), np.concatenate([self.sizes, sizes])
+        self.ids = np.concatenate([self.ids, ids])
 
     def words(self, text: str) -> list[str]:
         """The words of a text without special tokens; together they are the text."""
@@ -149,23 +173,27 @@ class BytePairs:
             return [text[a:b] for _, (a, b) in self.split(text)]
         return _WORDS.findall(text)
 
-    def encode(self, texts: list[str], special: bool = True) -> list[np.ndarray]:
-        """The ids of each text; ``special``: strings of special tokens become those tokens."""
-        plain = [self.special.split(t) if special else [t] for t in texts]
-        parts = [[self.words(p) for p in text] for text in plain]
-        new = {w for text in parts for part in text for w in part}.difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = {w for text in parts for part in text for w in part}
-        self.learn(list(new))
-        known, out = self.known.__getitem__, []
-        for text, found in zip(texts, parts):
-            codes = [b"".join(map(known, part)) for part in found]
-            if len(codes) > 1:
-                marks = [self.special_ids[m] for m in self.special.findall(text)] + [b""]
-                codes = [x for pair in zip(codes, marks) for x in pair]
-            out.append(np.frombuffer(b"".join(codes), self.kind))
-        return out
+    def encode(self, texts: list[str], special: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts and their bounds: text i has ``ids[bounds[i]:bounds[i + 1]]``.
+
+        ``special``: strings of special tokens become those tokens.
+        """
+        if len(self.numbers) > REMEMBERED:
+            self.forget()
+        words, ends = [], [0]
+        for text in texts:
+            if special and self.special.search(text):
+                marks = [*self.special.findall(text), ""]
+                for part, mark in zip(self.special.split(text), marks):
+                    words += self.words(part) + [mark] * bool(mark)
+            else:
+                words += self.words(text)
+            ends.append(len(words))
+        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        self.learn(self.numbers.new)
+        self.numbers.new.clear()
+        sizes = self.sizes[numbers]
+        return self.ids[repeated_ranges(self.starts[numbers], sizes)], np.concatenate([[0], np.cumsum(sizes)])[ends]
 
 
 @functools.cache
@@ -192,9 +220,8 @@ def encoded(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str =
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(at, TEXTS)
-                found = pairs.encode([t or "" for t in part.column(text).to_pylist()])
-                bounds = np.cumsum([0, *map(len, found)])
-                yield _with_column(part, ids, pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(found).astype(np.int32))))
+                found, bounds = pairs.encode([t or "" for t in part.column(text).to_pylist()])
+                yield _with_column(part, ids, pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found.astype(np.int32))))
 
     return _map(docs, ids, T.ArrayType(T.IntegerType()), read)
 
