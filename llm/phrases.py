@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from llm.components import shared_folder, stored
 from llm.counting_filter import CountingFilter
-from llm.numbering import numbered
 from llm.texts import LOWER, mix
 
 LEAST = 100
@@ -42,10 +41,19 @@ PAIR_BITS = 1 << 26
 _LOWER = LOWER.tobytes()
 _WORDS = re.compile(rb"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]")
 _ENDS = [bytes([b]) for b in b".,;:!?\n\x0b\x0c\r"]
-_FILTER = "lang string, words int, shard long, bits int, marks binary, remainders binary, others binary, small binary, large binary"
+_FILTER = "lang string, words int, shard long, marks binary, remainders binary, others binary, small binary, large binary"
 _RUN = "lang string, ids array<long>, a long, bit long"
 
 
+def _planes(codes: np.ndarray) -> bytes:
+    """Numbers with their low bytes first, then the next, and so on: mostly equal high bytes compress well."""
+    return codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _codes(planes: pa.Scalar) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes.as_buffer(), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def text_blocks(docs: DataFrame) -> DataFrame:
     """Blocks of texts of one language: their distinct ``words`` with ``counts``, and ``codes``, which number the words from 1 and have 0 between pieces."""
 
@@ -60,7 +68,7 @@ def text_blocks(docs: DataFrame) -> DataFrame:
                 counts = np.bincount(found, minlength=len(known) + 1)[len(_ENDS) + 1 :]
                 found = np.where(found > len(_ENDS), found - len(_ENDS), 0)
                 words = [w.decode() for w in list(known)[len(_ENDS) :]]
-                yield pa.RecordBatch.from_pydict({"block": [block], "lang": [lang], "words": [words], "counts": [counts.tolist()], "codes": [found.astype("<u4").tobytes()]}, _BLOCKS)
+                yield pa.RecordBatch.from_pydict({"block": [block], "lang": [lang], "words": [words], "counts": [counts.tolist()], "codes": [_planes(found)]}, _BLOCKS)
                 block += 1
             numbers.clear()
             codes.clear()
@@ -86,23 +94,32 @@ def text_blocks(docs: DataFrame) -> DataFrame:
 _BLOCKS = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("words", pa.list_(pa.string())), ("counts", pa.list_(pa.int64())), ("codes", pa.binary())])
 
 
-def numbered_blocks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def vocabulary(blocks: DataFrame, least: int, folder: str) -> DataFrame:
+    """Words of at least ``least`` occurrences ``a`` with their number ``id``, once for each ``block`` that has them, there as ``code``."""
+    rows = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("code", "w")).select("block", "lang", "code", F.col("w.words").alias("word"), F.col("w.counts").alias("a"))
+    rows = rows.withColumn("a", F.sum("a").over(Window.partitionBy("lang", "word"))).where(F.col("a") >= least)
+    rows = stored(rows.withColumn("part", F.spark_partition_id()), folder, "words")
+    # All rows of a word are in one part, so numbers within the parts, dealt in turn, are unique.
+    parts = (rows.agg(F.max("part")).first()[0] or 0) + 1
+    rank = F.dense_rank().over(Window.partitionBy("part").orderBy("lang", "word"))
+    return stored(rows.withColumn("id", rank.cast("long") * parts + F.col("part")).drop("part"), folder, "vocabulary")
+
+
+def numbered_blocks(blocks: DataFrame, words: DataFrame) -> DataFrame:
     """The blocks in the numbers of the vocabulary; 0 stands for other words and piece ends."""
-    local = blocks.select("block", "lang", F.posexplode("words").alias("code", "word"))
-    known = local.join(vocabulary.select("lang", "word", "id"), ["lang", "word"]).groupBy("block").agg(F.collect_list("code").alias("code"), F.collect_list("id").alias("id"))
+    known = words.groupBy("block").agg(F.collect_list("code").alias("code"), F.collect_list("id").alias("id"))
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                codes = np.frombuffer(batch.column("codes")[i].as_buffer(), "<u4")
-                new = np.zeros(batch.column("size")[i].as_py() + 1, "<u4")
+                new = np.zeros(batch.column("size")[i].as_py() + 1, np.uint32)
                 new[batch.column("code")[i].values.to_numpy() + 1] = batch.column("id")[i].values.to_numpy()
-                codes = new[codes]
+                codes = new[_codes(batch.column("codes")[i])]
                 # No counted run holds a 0, so rows may end there.
                 ends = np.flatnonzero(codes == 0)
                 cuts = np.unique(ends[np.searchsorted(ends, np.arange(ROW_WORDS, ends[-1], ROW_WORDS))]).tolist()
                 for a, b in zip([0, *cuts], [*cuts, len(codes)]):
-                    yield pa.RecordBatch.from_arrays([batch.column("lang").slice(i, 1), pa.array([codes[a:b].tobytes()])], ["lang", "codes"])
+                    yield pa.RecordBatch.from_arrays([batch.column("lang").slice(i, 1), pa.array([_planes(codes[a:b])])], ["lang", "codes"])
 
     rows = blocks.select("block", "lang", "codes", F.size("words").alias("size")).join(known, "block")
     return rows.select("lang", "codes", "size", "code", "id").mapInArrow(rewrite, "lang string, codes binary")
@@ -114,29 +131,31 @@ def _pair_bits(lang: str, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(packed + np.uint64(zlib.crc32(lang.encode()))) & np.uint64(PAIR_BITS - 1)
 
 
-def frequent_runs(blocks: DataFrame, lengths: range, least: int, shards: int, pairs=None) -> DataFrame:
+def frequent_runs(blocks: DataFrame, lengths: range, least: int, id_bits: int, shard_bits: int, pairs=None) -> DataFrame:
     """Runs of the given lengths with at least ``least`` occurrences ``a``, and the ``bit`` of their last pair.
 
     ``pairs``: a broadcast table; runs with a pair outside it are not counted.
     """
     names = [c.split()[0] for c in _FILTER.split(", ")]
-    kinds = [pa.string(), pa.int32(), pa.int64(), pa.int32()] + [pa.binary()] * 5
+    kinds = [pa.string(), pa.int32(), pa.int64()] + [pa.binary()] * 5
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = defaultdict(list), 0
 
         def filters() -> Iterator[pa.RecordBatch]:
             for (lang, n), runs in held.items():
-                counted = CountingFilter.of_runs(np.concatenate(runs))
-                shard = (counted.keys & np.uint64(shards - 1)).astype(np.int64)
-                rows = [(lang, n, s, *counted.where(shard == s).to_bytes()) for s in np.unique(shard).tolist()]
+                counted = CountingFilter.of_runs(np.concatenate(runs), id_bits)
+                shard = (counted.keys & np.uint64(2**shard_bits - 1)).astype(np.int64)
+                order = np.argsort(shard, kind="stable")
+                found, starts = np.unique(shard[order], return_index=True)
+                rows = [(lang, n, s, *counted.where(at).to_bytes(shard_bits)) for s, at in zip(found.tolist(), np.split(order, starts[1:]))]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names)
             held.clear()
 
         for batch in batches:
             for lang, data in zip(batch.column("lang").to_pylist(), batch.column("codes")):
-                codes = np.frombuffer(data.as_buffer(), "<u4")
+                codes = _codes(data)
                 whole = pair = (codes[:-1] > 0) & (codes[1:] > 0)
                 if pairs is not None:
                     bits = _pair_bits(lang, codes[:-1], codes[1:])
@@ -154,9 +173,9 @@ def frequent_runs(blocks: DataFrame, lengths: range, least: int, shards: int, pa
         yield from filters()
 
     def merge(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        lang, n = key[0].as_py(), key[1].as_py()
+        lang, n, shard = (k.as_py() for k in key)
         columns = [rows.column(c).to_pylist() for c in names[3:]]
-        total = CountingFilter.merged([CountingFilter.from_bytes(n, *row) for row in zip(*columns)])
+        total = CountingFilter.merged([CountingFilter.from_bytes(n, id_bits, shard_bits, shard, *row) for row in zip(*columns)])
         total = total.where(total.counts >= least)
         ids = total.runs()
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1) * n, pa.int32()), pa.array(ids.ravel(), pa.int64()))
@@ -199,18 +218,18 @@ def scored(runs: DataFrame, totals: DataFrame) -> DataFrame:
 def best_phrases(docs: DataFrame, folder: str, least: int = LEAST, longest: int = LONGEST, best: int = BEST) -> DataFrame:
     """The ``best`` phrases of each language with their ``rank``, counts and ``score``."""
     blocks = stored(text_blocks(docs), folder, "blocks")
-    words = blocks.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w")).groupBy("lang", F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("a"))
-    words = stored(words, folder, "words")
-    totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
-    vocabulary = numbered(words.where(F.col("a") >= least), "lang", ["word"], folder, "vocabulary").select("lang", "word", "a", (F.col("place") + 1).alias("id"))
-    codes = stored(numbered_blocks(blocks, vocabulary), folder, "codes")
-    shards = 1 << (int(words.agg(F.sum("a")).first()[0] or 1) // SHARD_WORDS).bit_length()
-    pairs = stored(frequent_runs(codes, range(2, 3), least, shards), folder, "pairs")
+    words = vocabulary(blocks, least, folder)
+    codes = stored(numbered_blocks(blocks, words), folder, "codes")
+    totals = blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
+    total, last = totals.agg(F.sum("n")).first()[0] or 1, words.agg(F.max("id")).first()[0] or 1
+    sizes = last.bit_length(), (total // SHARD_WORDS).bit_length()
+    words = words.select("lang", "id", "word", "a").distinct()
+    pairs = stored(frequent_runs(codes, range(2, 3), least, *sizes), folder, "pairs")
     known = docs.sparkSession.sparkContext.broadcast(pair_table(pairs))
-    runs = pairs.union(frequent_runs(codes, range(3, longest + 1), least, shards, known)).drop("bit")
-    runs = stored(runs.union(vocabulary.select("lang", F.array("id").alias("ids"), "a")), folder, "runs")
+    runs = pairs.union(frequent_runs(codes, range(3, longest + 1), least, *sizes, known)).drop("bit")
+    runs = stored(runs.union(words.select("lang", F.array("id").alias("ids"), "a")), folder, "runs")
     rows = stored(scored(runs, totals), folder, "scored")
-    spelled = rows.select("lang", "ids", F.posexplode("ids").alias("at", "id")).join(vocabulary.select("lang", "id", "word"), ["lang", "id"])
+    spelled = rows.select("lang", "ids", F.posexplode("ids").alias("at", "id")).join(words.select("lang", "id", "word"), ["lang", "id"])
     spelled = spelled.groupBy("lang", "ids").agg(F.array_join(F.sort_array(F.collect_list(F.struct("at", "word"))).getField("word"), " ").alias("phrase"))
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     # Each language's best are first sought within many parts, as one may have most phrases.

@@ -87,13 +87,21 @@ def test_phrases_of_no_texts(no_docs, folder):
     assert phrases.best_phrases(no_docs.withColumn("lang", F.lit("a")), folder).count() == 0
 
 
+@pytest.mark.parametrize("id_bits", [2, 13, 32])
 @pytest.mark.parametrize("words", [2, 3, 5])
-def test_filters_lose_nothing(words):
+def test_filters_lose_nothing(words, id_bits):
     pick = np.random.default_rng(words)
-    parts = [pick.integers(0, high, (size, words)) for high, size in ((3, 4000), (2**32, 3000), (2, 0), (9, 1))]
-    filters = [CountingFilter.of_runs(p) for p in parts]
-    total = CountingFilter.merged([CountingFilter.from_bytes(words, *f.to_bytes()) for f in filters])
-    assert dict(zip(map(tuple, total.runs().tolist()), total.counts.tolist())) == Counter(map(tuple, np.concatenate(parts).tolist()))
+    parts = [pick.integers(0, min(high, 2**id_bits), (size, words)) for high, size in ((3, 4000), (2**32, 3000), (2, 0), (9, 1))]
+    shards, found = defaultdict(list), {}
+    for part in parts:
+        counted = CountingFilter.of_runs(part, id_bits)
+        for shard in range(8):
+            stored = counted.where(counted.keys % np.uint64(8) == shard).to_bytes(3)
+            shards[shard].append(CountingFilter.from_bytes(words, id_bits, 3, shard, *stored))
+    for filters in shards.values():
+        total = CountingFilter.merged(filters)
+        found |= dict(zip(map(tuple, total.runs().tolist()), total.counts.tolist()))
+    assert found == Counter(map(tuple, np.concatenate(parts).tolist()))
 
 
 SNIPPETS = "a b ing  's 're 'LL xxxxx é ß 1 ² … — € 中 文 😀 ! .. <|endoftext|> ​ 　 \x85 \xa0 \x1c ɏ ɐ".split(" ") + [" ", "\n", "\r\n", "\t", "  "]
