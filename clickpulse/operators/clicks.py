@@ -157,6 +157,12 @@ def line_clicks(
     return found.distinct() if distinct else found
 
 
+def click_names(rows: DataFrame, key: list[str], line_col: str = "line") -> DataFrame:
+    """One row per distinct click with ``names``, all its fields after the time; lines that are no clicks are left out."""
+    found = rows.filter(is_click(line_col)).select(*key, F.filter(wire.split_fields(line_col), lambda x, i: i > 0).alias("names"))
+    return found.distinct()
+
+
 def malformed_messages(messages: DataFrame) -> DataFrame:
     """Every distinct message that is not a click, with its reason (empty, too_few_fields, bad_time)."""
     return (

@@ -97,6 +97,25 @@ def count_by_date(clicks: DataFrame, time_col: str = "click_time") -> DataFrame:
     )
 
 
+TIME_LEVELS = [[], ["year"], ["year", "month"], ["year", "month", "day"]]
+PLACE_LEVELS = [[], ["country"], ["country", "city"]]
+
+
+def click_cube(clicks: DataFrame, time_col: str = "click_time") -> DataFrame:
+    """Clicks of every time level (all time, year, month, date) at every place level (everywhere,
+    country, city); columns finer than a row's level are null.
+
+    Clicks are first counted by date and city. Only those counts are expanded into the twelve levels.
+    """
+    date = calendar.utc_date(time_col)
+    finest = clicks.groupBy(F.year(date).alias("year"), F.month(date).alias("month"), F.dayofmonth(date).alias("day"), "country", "city")
+    counted = finest.agg(F.count(F.lit(1)).alias("n"))
+    keys = ["year", "month", "day", "country", "city"]
+    levels = [[F.col(c) for c in t + p] for t in TIME_LEVELS for p in PLACE_LEVELS]
+    cube = counted.groupingSets(levels, *[F.col(c) for c in keys]).agg(F.sum("n").alias("click_count"))
+    return cube.filter(F.col("click_count").isNotNull()).select(*keys, "click_count")
+
+
 def total_clicks(clicks: DataFrame) -> DataFrame:
     """One row: the number of clicks (0, not null, when there are none)."""
     return clicks.agg(F.count(F.lit(1)).alias("total"))

@@ -175,3 +175,36 @@ def poll_freshness(polls: DataFrame, writes: DataFrame, ttl_seconds: int = SERVI
     newest = p.join(expanded, cond, "left").groupBy(p.poll_id, p.as_of).agg(F.max(expanded.click_time).alias("newest"))
     lag = (F.unix_micros("as_of") - F.unix_micros("newest")) / F.lit(1e6)
     return newest.select("poll_id", "as_of", F.col("newest").alias("newest_visible"), lag.alias("lag_s"))
+
+
+def running_totals(counts: DataFrame, seconds: DataFrame) -> DataFrame:
+    """For each distinct ``second``, the ``total`` of all counts up to and including it.
+
+    Counts and lookups are summed in the order of time within each hour, onto the hours
+    before; so no window holds more than an hour's seconds, or one row for each hour.
+    """
+    points = counts.select(F.unix_seconds("click_time").alias("second"), F.col("click_count").cast("long").alias("n"))
+    points = points.unionByName(seconds.select("second", F.lit(0).cast("long").alias("n"))).groupBy("second").agg(F.sum("n").alias("n"))
+    points = points.withColumn("hour", F.floor(F.col("second") / 3600))
+    hours = points.groupBy("hour").agg(F.sum("n").alias("in_hour"))
+    before = F.sum("in_hour").over(Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)) - F.col("in_hour")
+    within = F.sum("n").over(Window.partitionBy("hour").orderBy("second"))
+    summed = points.withColumn("within", within).join(hours.select("hour", before.alias("before")), "hour")
+    return summed.select("second", (F.col("before") + F.col("within")).alias("total"))
+
+
+def poll_completeness(polls: DataFrame, writes: DataFrame, lookback: int = LOOKBACK_SECONDS, lag: int = LAG_SECONDS) -> DataFrame:
+    """Per poll: the clicks its series showed, those that its span finally had, and their ratio.
+
+    The final clicks of a span are the difference of two running totals, however long it is.
+    """
+    final = writes.groupBy("click_time").agg(F.max_by("click_count", serving.write_order()).alias("click_count"))
+    cut = F.unix_seconds("as_of")
+    spans = polls.select("poll_id", (cut - lookback).alias("low"), (cut - lag - 1).alias("high"))
+    totals = running_totals(final, spans.select(F.explode(F.array("low", "high")).alias("second")).distinct())
+    bound = lambda name: totals.select(F.col("second").alias(name), F.col("total").alias(f"to_{name}"))
+    shown = poll_series(polls, writes, lookback, lag).groupBy("poll_id").agg(F.sum("click_count").alias("shown_clicks"))
+    joined = spans.join(bound("low"), "low").join(bound("high"), "high").join(shown, "poll_id")
+    return joined.withColumn("final_clicks", F.col("to_high") - F.col("to_low")).select(
+        "poll_id", "shown_clicks", "final_clicks", F.try_divide("shown_clicks", "final_clicks").alias("completeness")
+    )

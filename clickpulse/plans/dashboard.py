@@ -75,3 +75,8 @@ def replay_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def serving_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per poll: the newest visible second of the per-second table and its lag behind the poll."""
     return series.poll_freshness(_polls(spark, tables_dir), _writes(spark, tables_dir))
+
+
+def dashboard_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per poll: how much of the final counts its trailing series already showed."""
+    return series.poll_completeness(_polls(spark, tables_dir), _writes(spark, tables_dir))

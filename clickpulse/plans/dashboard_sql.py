@@ -1,6 +1,8 @@
 """Reference SQL (DuckDB dialect) for the serving-table and dashboard queries, over views
 ``interval_count_writes`` and ``dashboard_polls``."""
 
+from clickpulse.plans.live_sql import LIVE_COUNT_REVISIONS
+
 # The per-second table at 2026-03-02 12:00:00: latest write per second not after the
 # store time (ties by write id), visible while written_at + 600 s is later.
 INTERVAL_SERVING_STATE = r"""
@@ -122,3 +124,31 @@ WITH polls AS (
 SELECT p.poll_id, p.as_of, v.newest AS newest_visible, (epoch_us(p.as_of) - epoch_us(v.newest)) / 1e6 AS lag_s
 FROM polls p LEFT JOIN visible v USING (poll_id)
 """
+
+DASHBOARD_COMPLETENESS = r"""
+WITH spans AS (
+    SELECT poll_id, as_of::TIMESTAMP AS a, date_trunc('second', as_of::TIMESTAMP) AS t FROM dashboard_polls
+), w AS (
+    SELECT *, click_time::TIMESTAMP AS ct, written_at::TIMESTAMP AS wa FROM interval_count_writes
+), final AS (
+    SELECT ct, arg_max(click_count, (wa, write_id)) AS n FROM w GROUP BY 1
+), finals AS (
+    SELECT poll_id, coalesce(sum(n), 0)::BIGINT AS final_clicks
+    FROM spans LEFT JOIN final ON ct > t - INTERVAL 259 SECOND AND ct < t - INTERVAL 59 SECOND GROUP BY 1
+), seen AS (
+    SELECT poll_id, a, ct, arg_max(click_count, (wa, write_id)) AS n, max(wa) AS last
+    FROM spans JOIN w ON ct > t - INTERVAL 259 SECOND AND ct < t - INTERVAL 59 SECOND AND wa <= a GROUP BY 1, 2, 3
+), shown AS (
+    SELECT poll_id, sum(n)::BIGINT AS shown_clicks FROM seen WHERE last + INTERVAL 600 SECOND > a GROUP BY 1
+)
+SELECT poll_id, coalesce(shown_clicks, 0)::BIGINT AS shown_clicks, final_clicks, coalesce(shown_clicks, 0) / nullif(final_clicks, 0)::DOUBLE AS completeness
+FROM finals LEFT JOIN shown USING (poll_id)
+"""
+
+# The polls' series from the counts that the live count writes at the end of each minute of arrivals.
+LIVE_DASHBOARD = f"""
+WITH interval_count_writes AS (
+    SELECT row_number() OVER () AS write_id, click_time, click_count, arrival_minute + INTERVAL 1 MINUTE AS written_at FROM ({LIVE_COUNT_REVISIONS})
+)
+SELECT * FROM ({DASHBOARD_REFRESH_JOB})
+"""

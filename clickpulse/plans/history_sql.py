@@ -109,3 +109,8 @@ SELECT NULL::BLOB AS key, encode(value) AS value
 FROM (SELECT DISTINCT source_file, line_no, value FROM click_lines)
 WHERE value <> ''
 """
+
+PUBLISH_FAILURE_REPORT = r"""
+SELECT DISTINCT source_file, line_no, strlen(value)::BIGINT AS value_bytes, 'message of ' || strlen(value) || ' bytes exceeds the limit of 2000' AS error
+FROM click_lines WHERE strlen(value) > 2000
+"""

@@ -174,7 +174,7 @@ WATERMARK_CTE = r"""
                   - INTERVAL 10 MINUTE AS wm
     FROM batched GROUP BY batch
 ), judged AS (
-    SELECT date_trunc('second', b.click_time) + INTERVAL 1 SECOND AS window_end,
+    SELECT b.batch, date_trunc('second', b.click_time) + INTERVAL 1 SECOND AS window_end,
            coalesce(date_trunc('second', b.click_time) + INTERVAL 1 SECOND <= m.wm, false) AS dropped
     FROM batched b JOIN marks m USING (batch)
 )
@@ -186,6 +186,12 @@ SELECT window_end AS click_time, count(*) FILTER (WHERE NOT dropped)::BIGINT AS
 FROM judged GROUP BY 1
 """
 
+LIVE_COUNT_REVISIONS = MESSAGE_CLICKS_CTE + WATERMARK_CTE + r"""
+SELECT make_timestamp(batch * 60000000) AS arrival_minute, window_end AS click_time,
+       sum(count(*)) OVER (PARTITION BY window_end ORDER BY batch)::INTEGER AS click_count
+FROM judged WHERE NOT dropped GROUP BY batch, window_end
+"""
+
 LIVE_COUNTS_FINAL = MESSAGE_CLICKS_CTE + WATERMARK_CTE + r"""
 SELECT window_end AS click_time, count(*)::INTEGER AS click_count
 FROM judged WHERE NOT dropped GROUP BY 1
@@ -239,3 +245,21 @@ UNION ALL SELECT 'day_of_year', dayofyear(click_time)::VARCHAR, NULL, count(*) F
 UNION ALL SELECT 'day_of_month', day(click_time)::VARCHAR, NULL, count(*) FROM clicks GROUP BY 2
 UNION ALL SELECT 'year', year(click_time)::VARCHAR, NULL, count(*) FROM clicks GROUP BY 2
 """
+
+# The serving tables when the last message's minute ends: each batch of a minute's arrivals writes at its end.
+SERVING_TABLE_TOTALS = f"""
+WITH ending AS (SELECT date_trunc('minute', max("timestamp"::TIMESTAMP)) + INTERVAL 1 MINUTE AS a FROM click_messages),
+counted AS ({CLICK_COUNTERS}),
+names AS (SELECT unnest(['day', 'hour', 'month', 'country_city', 'week', 'day_of_year', 'day_of_month', 'year']) AS counter),
+raw AS (
+    SELECT click_time, country, city, max(date_trunc('minute', ts) + INTERVAL 1 MINUTE) AS written_at
+    FROM ({MESSAGE_CLICKS_CTE} SELECT * FROM clicks) GROUP BY ALL
+), seconds AS (
+    SELECT click_time, max(arrival_minute) + INTERVAL 1 MINUTE AS written_at, max(click_count) AS n FROM ({LIVE_COUNT_REVISIONS}) GROUP BY 1
+)
+SELECT 'click_raw_data' AS table_name, count(*)::BIGINT AS row_count, NULL::BIGINT AS click_count FROM raw, ending WHERE written_at > a - INTERVAL 600 SECOND
+UNION ALL
+SELECT 'click_count_by_interval', count(*), coalesce(sum(n), 0)::BIGINT FROM seconds, ending WHERE written_at > a - INTERVAL 600 SECOND
+UNION ALL
+SELECT 'click_count_by_' || n.counter, count(c.counter), coalesce(sum(c.click_count), 0)::BIGINT FROM names n LEFT JOIN counted c USING (counter) GROUP BY n.counter
+"""

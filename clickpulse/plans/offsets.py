@@ -30,17 +30,28 @@ def resume_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offsets.pending_messages(points, keys)
 
 
+def _committed(spark: SparkSession, tables_dir: str, query_name: str) -> DataFrame:
+    return _log(spark, tables_dir).filter((F.col("query_name") == query_name) & F.col("committed_at").isNotNull())
+
+
+def last_committed_batch(spark: SparkSession, tables_dir: str, query_name: str = COUNTER_QUERY) -> int:
+    """The newest batch that the query committed; -1 if there is none."""
+    return _committed(spark, tables_dir, query_name).agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+
+
+def committed_clicks(spark: SparkSession, tables_dir: str, query_name: str = COUNTER_QUERY) -> DataFrame:
+    """The distinct clicks of each committed micro-batch; a message in several batches is in each."""
+    ranges = _committed(spark, tables_dir, query_name).select("topic", "partition", "batch_id", "start_offset", "end_offset")
+    batched = offsets.assign_batches(read_table(spark, tables_dir, "click_messages"), ranges)
+    parsed = clicks.parse_messages(batched, "drop", keep=["batch_id"]).filter(F.col("reason").isNull())
+    return parsed.select("batch_id", *clicks.MESSAGE_KEY, "timestamp", *clicks.CLICK_COLUMNS).distinct()
+
+
 def counter_increment_by_batch(
     spark: SparkSession, tables_dir: str, query_name: str = COUNTER_QUERY
 ) -> DataFrame:
     """What each committed micro-batch of the counter query adds to each counter key."""
-    log = _log(spark, tables_dir).filter(
-        (F.col("query_name") == query_name) & F.col("committed_at").isNotNull()
-    )
-    msgs = read_table(spark, tables_dir, "click_messages")
-    batched = offsets.assign_batches(msgs, log.select("topic", "partition", "batch_id", "start_offset", "end_offset"))
-    parsed = clicks.parse_messages(batched, "drop", keep=["batch_id"]).filter(F.col("reason").isNull())
-    found = parsed.select("batch_id", *clicks.MESSAGE_KEY, "click_time", "country", "city").distinct()
+    found = committed_clicks(spark, tables_dir, query_name)
     return counters.counter_increments(clicks.enrich_calendar(found), by=["batch_id"])
 
 

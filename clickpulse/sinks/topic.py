@@ -8,7 +8,7 @@ folder (``format="text"``), one line per message.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -45,6 +45,25 @@ def publish_lines(
     lines.select(F.col(line_col).alias("value")).write.mode("append").options(**opts).text(path)
 
 
+def too_long(value: Column | str, max_bytes: int) -> Column:
+    """Why a topic refuses a value longer than ``max_bytes`` in UTF-8; null if it takes it."""
+    size = F.octet_length(value)
+    return F.when(size > max_bytes, F.format_string("message of %d bytes exceeds the limit of %d", size, F.lit(max_bytes)))
+
+
+def publish_or_report(lines: DataFrame, refusal: Column, report_path: str, **destination) -> DataFrame:
+    """Publish every line that is not refused, and store the others with their ``error``; returns those.
+
+    ``refusal`` says for each line why the topic would refuse it, or is null. Refused lines
+    never reach the sink, where a single one would end the job with lines unsent. The report
+    is stored first, so it is complete even if the destination fails later.
+    """
+    judged = lines.withColumn("error", refusal)
+    judged.filter(F.col("error").isNotNull()).write.mode("overwrite").parquet(report_path)
+    publish_lines(judged.filter(F.col("error").isNull()), **destination)
+    return lines.sparkSession.read.schema(judged.schema).parquet(report_path)
+
+
 def start_publishing(
     lines,
     checkpoint: str,

@@ -12,38 +12,39 @@ write. State and offsets live in the checkpoint, so a restart resumes exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickpulse.operators import clicks
+from clickpulse.session import settings
 from clickpulse.sinks import serving as store
+from clickpulse.sources.replay import minute_end
 
 LATENESS = "10 minutes"
 WINDOW = "1 second"
 SINGLE_WATERMARK = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
-def windowed_counts(messages: DataFrame, lateness: str = LATENESS, size: str = WINDOW, on_error: str = "fail") -> DataFrame:
-    """Running counts per tumbling window, as a stream: ``[click_time (window end), click_count INT]``.
+def windowed_counts(
+    messages: DataFrame, lateness: str = LATENESS, size: str = WINDOW, on_error: str = "fail", may_repeat: bool = True
+) -> DataFrame:
+    """Running counts per tumbling window, as a stream: ``[click_time (window end), click_count INT,
+    last_arrival]``, the last being the arrival of the window's newest message.
 
     A click is dropped when its window ends at or before the watermark (greatest
     click time seen in earlier triggers minus ``lateness``).
     """
     parsed = clicks.parse_messages(messages, on_error).filter(F.col("reason").isNull())
     timed = (
-        parsed.select(*clicks.MESSAGE_KEY, "click_time")
+        parsed.select(*clicks.MESSAGE_KEY, "timestamp", "click_time")
         .withWatermark("click_time", lateness)
-        .select(*clicks.MESSAGE_KEY, F.window("click_time", size).alias("window"))
-        .dropDuplicates([*clicks.MESSAGE_KEY, "window"])
+        .select(*clicks.MESSAGE_KEY, "timestamp", F.window("click_time", size).alias("window"))
     )
-    counted = timed.groupBy("window").count()
-    return counted.select(F.col("window.end").alias("click_time"), F.col("count").cast("int").alias("click_count"))
-
-
-def write_interval_batch(batch: DataFrame, batch_id: int, target: str) -> None:
-    """Upsert one trigger's changed windows into the per-second serving table."""
-    store.write_batch(batch, target, store.INTERVAL_TABLE, batch_id)
+    if may_repeat:
+        timed = timed.dropDuplicates([*clicks.MESSAGE_KEY, "window"])
+    counted = timed.groupBy("window").agg(F.count(F.lit(1)).cast("int").alias("click_count"), F.max("timestamp").alias("last_arrival"))
+    return counted.select(F.col("window.end").alias("click_time"), "click_count", "last_arrival")
 
 
 def start_live_count_job(
@@ -54,40 +55,43 @@ def start_live_count_job(
     trigger: dict | None = None,
     query_name: str = "live_counts",
     on_error: str = "fail",
+    may_repeat: bool = True,
+    by_arrival: bool = False,
+    purge: bool = False,
 ) -> StreamingQuery:
     """Start the live count in update mode, writing each trigger's revisions.
 
+    ``may_repeat``: the source can hold a message twice, as stored files can; a broker's
+    stream needs no state for copies. ``by_arrival``: a revision is stamped with the end of
+    the minute in which its newest click arrived instead of the clock, so that a replayed
+    topic leaves the write times of the live run. ``purge``: batches that the query wrote are
+    deleted once they have expired, so that the table stays small however long it runs.
+
     The number of state-store partitions is the session's shuffle width when the
     query first starts; the checkpoint keeps it for the life of the query.
     """
-    revisions = windowed_counts(messages, lateness, on_error=on_error).withColumn(
-        "written_at", F.current_timestamp()
-    )
+    counted = windowed_counts(messages, lateness, on_error=on_error, may_repeat=may_repeat)
+    written_at = minute_end("last_arrival") if by_arrival else F.current_timestamp()
+    revisions = counted.select("click_time", "click_count", written_at.alias("written_at"))
+    write = lambda df, batch_id: store.write_batch(df, target, store.INTERVAL_TABLE, batch_id)
+    if purge:
+        write = store.ExpiringBatches(messages.sparkSession, target, store.INTERVAL_TABLE).write
     writer = (
         revisions.writeStream.queryName(query_name)
         .outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_interval_batch(df, batch_id, target))
+        .foreachBatch(write)
     )
     if trigger:
         writer = writer.trigger(**trigger)
     # Late rows are judged against the watermark of the current trigger (the greatest
     # click time of all earlier triggers minus the lateness), for both the copy filter
     # and the count, which share one event-time column. This session setting selects
-    # that single-watermark rule. A query keeps the settings it started with, so the
-    # session gets its own back.
-    conf = messages.sparkSession.conf
-    before = conf.get(SINGLE_WATERMARK, None)
-    conf.set(SINGLE_WATERMARK, "false")
-    try:
+    # that single-watermark rule.
+    with settings(messages.sparkSession, {SINGLE_WATERMARK: "false"}):
         return writer.start()
-    finally:
-        if before is None:
-            conf.unset(SINGLE_WATERMARK)
-        else:
-            conf.set(SINGLE_WATERMARK, before)
 
 
-def revisions_log(spark, target: str) -> DataFrame:
+def revisions_log(spark: SparkSession, target: str) -> DataFrame:
     """The changelog the live count emitted: per trigger, each changed window and its running total."""
     return store.read_interval_writes(spark, target).select("batch_id", "click_time", "click_count", "written_at")
