@@ -10,8 +10,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickpulse.files import remove_folder
 from llm import benchmark_winnowing, bm25_packing, quality_lines, secret_ownership, simhash_segments
-from llm.components import shared_folder, stored
+from llm.components import scratch, shared_folder, stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -49,10 +50,16 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents; the result of each but the last is stored first."""
-    docs, folder = spark.read.parquet(f"{tables_dir}/documents.parquet"), shared_folder(spark)
-    for i, (_, stage) in enumerate(STAGES):
-        docs = stage(spark, docs, tables_dir)
-        if i < len(STAGES) - 1:
-            docs = stored(docs, folder, f"stage-{i}")
-    return docs
+    """Apply all stages to the documents; the result of each but the last is stored first.
+
+    Tables that no later stage needs are deleted on the way.
+    """
+    docs, before = spark.read.parquet(f"{tables_dir}/documents.parquet"), None
+    for _, stage in STAGES[:-1]:
+        kept = shared_folder(spark)
+        with scratch(spark):
+            docs = stored(stage(spark, docs, tables_dir), kept, "documents")
+        if before:
+            remove_folder(spark, before)
+        before = kept
+    return STAGES[-1][1](spark, docs, tables_dir)

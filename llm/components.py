@@ -6,10 +6,17 @@ import gc
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.files import remove_folder
+
+
+_made: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """A new folder for intermediate tables under ``spark.checkpoint.dir``, which all executors must reach.
@@ -21,7 +28,19 @@ def shared_folder(spark: SparkSession) -> str:
         base = f"file://{tempfile.mkdtemp(prefix='corpus-')}"
     if not base:
         raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-    return f"{base.rstrip('/')}/{uuid.uuid4().hex}"
+    _made.append(f"{base.rstrip('/')}/{uuid.uuid4().hex}")
+    return _made[-1]
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete the shared folders that are made within the block when it ends; results must be stored elsewhere by then."""
+    first = len(_made)
+    try:
+        yield
+    finally:
+        while len(_made) > first:
+            remove_folder(spark, _made.pop())
 
 
 def stored(df: DataFrame, folder: str, name: str) -> DataFrame:

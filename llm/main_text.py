@@ -31,9 +31,12 @@ TRAINING_PAGES = 400
 TREES, TREE_DEPTH = 15, 4
 
 #: Elements whose text is never shown.
-HIDDEN = frozenset("script style noscript template svg head title iframe object textarea select canvas math".split())
+HIDDEN = frozenset("script style noscript template svg head title iframe object textarea select canvas".split())
 #: Elements that stand within a line of text.
-INLINE = frozenset("a abbr b bdi bdo big cite code data dfn del em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset(
+    "a abbr b bdi bdo big cite code data dfn del em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr "
+    "math mfrac mi mn mo mover mroot mrow msqrt mstyle msub msubsup msup mtext munder munderover semantics".split()
+)
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An open element of the key ends where one of these begins.
 ENDS_AT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
@@ -47,7 +50,8 @@ BESIDE_WORDS = frozenset(
     "comment comments reply discussion form share social related recommended subscribe newsletter login search breadcrumb breadcrumbs popup modal widget copyright legal toolbar pager".split()
 )
 
-_TOKENS = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>|[^<]+|<""", re.S)
+# A quote opens a value only after an equals sign; elsewhere it is a stray character of the tag.
+_TOKENS = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>|<[!?][^>]*>|[^<]+|<""", re.S)
 _IN_HEAD = re.compile(IN_HEAD, re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")

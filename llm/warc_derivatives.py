@@ -19,6 +19,7 @@ import html
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -57,6 +58,24 @@ def split_response(block: bytes) -> tuple[int | None, list[list[str]], bytes]:
     return int(status[0]) if status and status[0].isdigit() else None, headers, payload
 
 
+def unpacked(payload: bytes, headers: list[list[str]]) -> bytes:
+    """The payload as it was before its transfer and content encodings; what cannot be undone stays as it is."""
+    named = {name.lower(): value.lower() for name, value in headers}
+    if "chunked" in named.get("transfer-encoding", ""):
+        whole, rest = [], payload
+        while (size := re.match(rb"([0-9a-fA-F]+)[^\r\n]*\r\n", rest)) and int(size[1], 16):
+            whole.append(rest[size.end() : size.end() + int(size[1], 16)])
+            rest = rest[size.end() + int(size[1], 16) + 2 :]
+        payload = b"".join(whole) if whole or size else payload
+    if named.get("content-encoding", "") in ("gzip", "x-gzip", "deflate"):
+        for window in (47, -15):  # with a header, then without one
+            try:
+                return zlib.decompressobj(window).decompress(payload)
+            except zlib.error:
+                pass
+    return payload
+
+
 def decoded(payload: bytes, content_type: str) -> str:
     """The payload as text, in the charset that its header names, else UTF-8."""
     named = _CHARSET.search(content_type)
@@ -79,7 +98,7 @@ def derived_records(record_id: str | None, target_uri: str | None, date: str | N
     kind = next((value for name, value in headers if name.lower() == "content-type"), "")
     source = record_id or f"<urn:uuid:{uuid.uuid5(_IDS, f'{target_uri} {date} {digest(block)}')}>"
     own = {x: f"<urn:uuid:{uuid.uuid5(_IDS, f'{source} {x}')}>" for x in ("metadata", "conversion")}
-    page = decoded(payload, kind)
+    page = decoded(unpacked(payload, headers), kind)
     title = _TITLE.search(page)
     seen = digest(payload)
     about = {
