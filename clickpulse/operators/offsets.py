@@ -16,7 +16,7 @@ GROUP = ["query_name", "topic", "partition"]
 
 # Width of the offset buckets used to join messages to batch ranges. A bucket holds
 # at most this many messages of one partition, which bounds every join key.
-OFFSET_BUCKET = 65536
+OFFSET_BUCKET = 8192
 
 
 def offset_log_audit(log: DataFrame) -> DataFrame:
@@ -73,11 +73,10 @@ def kafka_starting_offsets(points: DataFrame, query_name: str) -> str:
 def pending_messages(points: DataFrame, message_keys: DataFrame) -> DataFrame:
     """Add ``pending``: distinct offsets of each partition at or after its resume offset.
 
-    ``points`` has one row per query and partition (the size of the offset log's
-    key space, not of the data), so it is broadcast to the scan of message keys.
+    ``points`` has one row per query and partition.
     """
     counted = (
-        message_keys.join(F.broadcast(points.select(*GROUP, "resume_offset")), ["topic", "partition"])
+        message_keys.join(points.select(*GROUP, "resume_offset"), ["topic", "partition"])
         .filter(F.col("offset") >= F.col("resume_offset"))
         .groupBy(*GROUP)
         .agg(F.count(F.lit(1)).alias("pending"))
@@ -90,11 +89,11 @@ def pending_messages(points: DataFrame, message_keys: DataFrame) -> DataFrame:
 def assign_batches(messages: DataFrame, ranges: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
     """Attach ``batch_id`` to each message whose offset lies in a batch range of its partition.
 
-    A range join done as an equi-join: each range is expanded into the offset
-    buckets it touches, messages are keyed by their bucket, and the exact
-    ``start_offset <= offset < end_offset`` test runs after the equi-join. Ranges
-    are first clipped to the offsets their partition actually holds (one row per
-    partition), so a range over missing offsets expands to nothing.
+    A range join done as an equi-join: each range is listed in the offset buckets it
+    touches, and a message meets the list of its bucket once, as a single row, out of
+    which it takes the batches that cover its offset (several where ranges overlap).
+    Ranges are first clipped to the offsets their partition actually holds (one row per
+    partition), so a range over missing offsets is listed nowhere.
     """
     spans = messages.groupBy("topic", "partition").agg(
         F.min("offset").alias("lo"), (F.max("offset") + 1).alias("hi")
@@ -103,17 +102,15 @@ def assign_batches(messages: DataFrame, ranges: DataFrame, bucket: int = OFFSET_
         "topic", "partition", "batch_id",
         F.greatest("start_offset", "lo").alias("start_offset"), F.least("end_offset", "hi").alias("end_offset"),
     )
-    expanded = clipped.filter(F.col("end_offset") > F.col("start_offset")).select(
-        "topic", "partition", "batch_id", "start_offset", "end_offset",
+    listed = clipped.filter(F.col("end_offset") > F.col("start_offset")).select(
+        "topic", "partition", F.struct("start_offset", "end_offset", "batch_id").alias("range"),
         F.explode(
             F.sequence(F.floor(F.col("start_offset") / bucket), F.floor((F.col("end_offset") - 1) / bucket))
         ).alias("bucket"),
-    )
-    keyed = messages.withColumn("bucket", F.floor(F.col("offset") / bucket))
-    joined = keyed.join(expanded, ["topic", "partition", "bucket"])
-    return joined.filter(
-        (F.col("offset") >= F.col("start_offset")) & (F.col("offset") < F.col("end_offset"))
-    ).drop("bucket", "start_offset", "end_offset")
+    ).groupBy("topic", "partition", "bucket").agg(F.collect_list("range").alias("ranges"))
+    covering = F.filter("ranges", lambda r: (r.start_offset <= F.col("offset")) & (F.col("offset") < r.end_offset))
+    joined = messages.withColumn("bucket", F.floor(F.col("offset") / bucket)).join(listed, ["topic", "partition", "bucket"])
+    return joined.select(*messages.columns, F.explode(covering.getField("batch_id")).alias("batch_id"))
 
 
 def partition_skew(messages: DataFrame) -> DataFrame:

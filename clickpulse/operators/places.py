@@ -29,13 +29,8 @@ def comma_corrupted_places(places: DataFrame) -> DataFrame:
 
 
 def unknown_place_counts(place_counts: DataFrame, places: DataFrame) -> DataFrame:
-    """Per-place counts of places missing from the place list (byte-for-byte match).
-
-    The place list is a fixed lookup table of a few hundred rows, broadcast to
-    the aggregated counts.
-    """
-    listed = F.broadcast(places.select("country", "city"))
-    return place_counts.join(listed, ["country", "city"], "left_anti")
+    """Per-place counts of places missing from the place list (byte-for-byte match)."""
+    return place_counts.join(places.select("country", "city"), ["country", "city"], "left_anti")
 
 
 def _spelling(fields: Column | str) -> Column:
