@@ -32,6 +32,7 @@ def hour(spark, sf0001, tmp_path_factory):
 
 
 REPLAYED = {
+    "live_count_job": (jobs.live_count_job, live_sql.LIVE_COUNTS_FINAL),
     "live_count_revisions_by_minute": (jobs.live_count_revisions_by_minute, live_sql.LIVE_COUNT_REVISIONS),
     "live_dashboard_job": (jobs.live_dashboard_job, dashboard_sql.LIVE_DASHBOARD),
     "serving_table_totals": (jobs.serving_table_totals, live_sql.SERVING_TABLE_TOTALS),
@@ -46,6 +47,12 @@ def test_stream_over_a_folder_matches_sql(spark, hour, name):
     assert assert_same(job(spark, hour), sql, hour) > 0
 
 
+def test_revisions_end_at_the_final_counts(spark, hour):
+    log = jobs.update_revisions(spark, hour)
+    last = log.groupBy("click_time").agg(F.max_by("click_count", "batch_id").alias("click_count"))
+    assert_same(last, live_sql.LIVE_COUNTS_FINAL, hour)
+
+
 def test_app_over_a_folder_counts_every_click(spark, hour):
     clicks = {r.table: r.clicks for r in jobs.click_app_job(spark, hour).collect()}
     expected = jobs.click_counters_job(spark, hour).filter("counter = 'year'").agg(F.sum("click_count")).first()[0]
