@@ -21,7 +21,7 @@ from clickpulse.session import ROCKSDB_STATE_STORE, ensure_utc, new_run_dir, set
 from clickpulse.sinks import serving as store
 from clickpulse.sinks import topic as topic_sink
 from clickpulse.sources.landed import read_landed_lines
-from clickpulse.sources.replay import MINUTE, minute_end, minute_stream, stage_by_minute
+from clickpulse.sources.replay import MINUTE, minute_end, minute_stream, stage_by_minute, staged_minutes
 from clickpulse.sources.tables import read_table, table_path
 from clickpulse.sources.topic import read_topic_stream
 from clickpulse.streaming import app, enriched, live_counts
@@ -166,6 +166,24 @@ def serving_table_totals(spark: SparkSession, tables_dir: str, debug: bool = Fal
     return store.serving_totals(spark, f"{run}/tables", end)
 
 
+def expired_row_purge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the topic into the two tables whose rows expire, deleting expired rows from storage
+    after each minute; how many rows each purge kept and removed."""
+    ensure_utc(spark)
+    run = new_run_dir(spark, "purges")
+    files_each = stage_by_minute(read_table(spark, tables_dir, "click_messages"), f"{run}/topic")
+    source = lambda: minute_stream(spark, f"{run}/topic", files_each)
+    shared = {"trigger": DRAIN, "on_error": "drop", "by_arrival": True, "clock": staged_minutes(spark, f"{run}/topic").__getitem__}
+    # Every batch is a minute with messages: none is run only to move the watermark.
+    with settings(spark, {**LIVE_SETTINGS, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        queries = [
+            counter_job.start_raw_table_job(source(), f"{run}/tables", f"{run}/checkpoints/raw", **shared),
+            live_counts.start_live_count_job(source(), f"{run}/tables", f"{run}/checkpoints/live", may_repeat=False, purge=True, **shared),
+        ]
+        app.await_app(spark, queries)
+    return store.read_purges(spark, f"{run}/tables")
+
+
 def _write_batches(rows: DataFrame, target: str, table: str, partition_by: list[str]) -> None:
     """Write the rows of many finished batches at once, each into its own folder."""
     rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(f"{target}/{table}")

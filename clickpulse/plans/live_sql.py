@@ -263,3 +263,25 @@ SELECT 'click_count_by_interval', count(*), coalesce(sum(n), 0)::BIGINT FROM sec
 UNION ALL
 SELECT 'click_count_by_' || n.counter, count(c.counter), coalesce(sum(c.click_count), 0)::BIGINT FROM names n LEFT JOIN counted c USING (counter) GROUP BY n.counter
 """
+
+# Each minute's purge of the two tables whose rows expire 600 seconds after their last write.
+EXPIRED_ROW_PURGES = f"""
+WITH minutes AS (SELECT DISTINCT date_trunc('minute', "timestamp"::TIMESTAMP) + INTERVAL 1 MINUTE AS m FROM click_messages),
+writes AS (
+    SELECT DISTINCT 'click_raw_data' AS table_name, click_time, country, city, date_trunc('minute', ts) + INTERVAL 1 MINUTE AS written_at
+    FROM ({MESSAGE_CLICKS_CTE} SELECT * FROM clicks)
+    UNION ALL
+    SELECT 'click_count_by_interval', click_time, '', '', arrival_minute + INTERVAL 1 MINUTE FROM ({LIVE_COUNT_REVISIONS})
+), spans AS (
+    SELECT *, written_at + INTERVAL 600 SECOND AS expires,
+           lead(written_at) OVER (PARTITION BY table_name, click_time, country, city ORDER BY written_at) AS renewed
+    FROM writes
+), kept AS (
+    SELECT table_name, m, count(*) AS n FROM spans JOIN minutes ON m >= written_at AND m < least(expires, coalesce(renewed, expires)) GROUP BY ALL
+), purged AS (
+    SELECT table_name, m, count(*) AS n FROM spans ASOF JOIN minutes ON expires <= m WHERE renewed IS NULL OR renewed > m GROUP BY ALL
+)
+SELECT t.table_name, m AS as_of, coalesce(kept.n, 0)::BIGINT AS kept_rows, coalesce(purged.n, 0)::BIGINT AS purged_rows
+FROM minutes CROSS JOIN (VALUES ('click_raw_data'), ('click_count_by_interval')) t(table_name)
+LEFT JOIN kept USING (table_name, m) LEFT JOIN purged USING (table_name, m)
+"""

@@ -12,6 +12,8 @@ write. State and offsets live in the checkpoint, so a restart resumes exactly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,6 +60,7 @@ def start_live_count_job(
     may_repeat: bool = True,
     by_arrival: bool = False,
     purge: bool = False,
+    clock: Callable[[int], int] | None = None,
 ) -> StreamingQuery:
     """Start the live count in update mode, writing each trigger's revisions.
 
@@ -65,7 +68,8 @@ def start_live_count_job(
     stream needs no state for copies. ``by_arrival``: a revision is stamped with the end of
     the minute in which its newest click arrived instead of the clock, so that a replayed
     topic leaves the write times of the live run. ``purge``: batches that the query wrote are
-    deleted once they have expired, so that the table stays small however long it runs.
+    deleted once they have expired, so that the table stays small however long it runs; with a
+    ``clock`` that gives the epoch second of each batch, every purge is also reported.
 
     The number of state-store partitions is the session's shuffle width when the
     query first starts; the checkpoint keeps it for the life of the query.
@@ -75,7 +79,7 @@ def start_live_count_job(
     revisions = counted.select("click_time", "click_count", written_at.alias("written_at"))
     write = lambda df, batch_id: store.write_batch(df, target, store.INTERVAL_TABLE, batch_id)
     if purge:
-        write = store.ExpiringBatches(messages.sparkSession, target, store.INTERVAL_TABLE).write
+        write = store.ExpiringBatches(messages.sparkSession, target, store.INTERVAL_TABLE, clock=clock).write
     writer = (
         revisions.writeStream.queryName(query_name)
         .outputMode("update")

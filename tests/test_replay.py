@@ -36,6 +36,7 @@ REPLAYED = {
     "live_count_revisions_by_minute": (jobs.live_count_revisions_by_minute, live_sql.LIVE_COUNT_REVISIONS),
     "live_dashboard_job": (jobs.live_dashboard_job, dashboard_sql.LIVE_DASHBOARD),
     "serving_table_totals": (jobs.serving_table_totals, live_sql.SERVING_TABLE_TOTALS),
+    "expired_row_purge_job": (jobs.expired_row_purge_job, live_sql.EXPIRED_ROW_PURGES),
     "click_counters_job": (jobs.click_counters_job, live_sql.CLICK_COUNTERS),
     "stream_enriched_clicks": (jobs.stream_enriched_clicks, live_sql.ENRICH_CALENDAR),
 }
@@ -107,6 +108,19 @@ def test_expired_batches_are_deleted(spark, tmp_path):
     assert sorted(r.click_count for r in store.read_interval_table(spark, str(tmp_path), now).collect()) == list(range(30, 40))
 
 
+def test_purges_are_reported_once(spark, tmp_path):
+    # Made-up seconds written at minutes 0, 5, 12 and 40; the first is renewed at minute 5.
+    at = [0, 300, 720, 2400]
+    written = [[1, 2], [1, 3], [], [4]]
+    table = store.ExpiringBatches(spark, str(tmp_path), store.INTERVAL_TABLE, clock=at.__getitem__)
+    for batch_id in [0, 1, 2, 2, 3]:  # one is replayed after its purge
+        rows = spark.createDataFrame([(s, 1, at[batch_id]) for s in written[batch_id]], "s long, click_count int, at long")
+        table.write(rows.select(F.timestamp_seconds("s").alias("click_time"), "click_count", F.timestamp_seconds("at").alias("written_at")), batch_id)
+    reports = store.read_purges(spark, str(tmp_path)).orderBy("as_of").collect()
+    assert [(r.kept_rows, r.purged_rows) for r in reports] == [(2, 0), (3, 0), (2, 1), (1, 2)]
+    assert [p.name for p in (tmp_path / store.INTERVAL_TABLE).glob("batch_id=*")] == ["batch_id=3"]
+
+
 def test_refused_lines_are_reported_and_the_others_sent(spark, tmp_path):
     # Made-up lines at the limit of ten bytes; the letters take two bytes each.
     values = ["short", "é" * 5, "é" * 5 + "x", "x" * 10, "x" * 11, ""]
