@@ -5,7 +5,8 @@ where strings can repeat: only text around runs that several documents hold goes
 run deals it out so that equal strings meet. There the suffixes are sorted in two stages:
 those smaller than their successor directly, the others by scans over the buckets of their
 first byte. Neighbours in that order with a common prefix of 50 bytes are equal strings; all
-but those of the first document are removed.
+but those of the first document are removed. Strings around a run that is too common for one
+task are dealt one by one, by all of their bytes.
 
 A null text is empty. Rows without an id come last in the order. Rows that share an id are one
 document. An empty table gives an empty result. Texts are UTF-8 bytes, so what is left of a
@@ -38,7 +39,11 @@ _SHARED = 1 << 62
 #: Added to all but one of those in a batch: they need no answer and may go to any task.
 _FREE = 1 << 61
 
+#: Runs with so many places are counted, to find those that would overfill a task.
+COMMON_PLACES = 1000
+
 _FRAGMENT = "gram long, doc long, version int, at long, n int, text binary"
+_PLACE = "doc long, span long, gram long"
 _SPAN = "doc long, version int, at long, n int"
 
 
@@ -92,7 +97,10 @@ def _held_by_several(gram: np.ndarray, doc: np.ndarray, span: np.ndarray) -> tup
 
 
 def shared_runs(docs: DataFrame, length: int = STRING_BYTES, gram: int = GRAM_BYTES) -> DataFrame:
-    """``doc`` with the ``span`` of its strings that another document may hold, too."""
+    """``doc`` with the ``span`` of its strings that another document may hold, too.
+
+    Rows without ``doc`` tell how many such places (``span``) a common run (``gram``) has.
+    """
     if length >= 1 << _RUN_BITS:
         raise ValueError(f"strings must be shorter than {1 << _RUN_BITS} bytes")
 
@@ -111,11 +119,23 @@ def shared_runs(docs: DataFrame, length: int = STRING_BYTES, gram: int = GRAM_BY
         for table in whole_groups(batches, "gram"):
             key, doc, span = (table.column(x).to_numpy() for x in ("gram", "doc", "span"))
             keep, _ = _held_by_several(key, doc, span)
-            yield pa.RecordBatch.from_arrays([pa.array(doc[keep]), pa.array(span[keep] % _FREE & ~_SIDES)], ["doc", "span"])
+            yield pa.RecordBatch.from_arrays([pa.array(doc[keep]), pa.array(span[keep] % _FREE & ~_SIDES), pa.nulls(int(keep.sum()), pa.int64())], _names(_PLACE))
+            heads = _heads(key)
+            places = np.add.reduceat(keep.astype(np.int64), heads)
+            common = places >= COMMON_PLACES
+            if common.any():
+                yield pa.RecordBatch.from_arrays([pa.nulls(int(common.sum()), pa.int64()), pa.array(places[common]), pa.array(key[heads[common]])], _names(_PLACE))
 
     places = docs.select("doc", "text").mapInArrow(read, "gram long, doc long, span long")
     to = F.when(F.col("span").bitwiseAND(F.lit(_FREE)) != 0, F.xxhash64("doc", "span")).otherwise(F.col("gram"))
-    return places.repartition(to).sortWithinPartitions("gram").mapInArrow(share, "doc long, span long")
+    return places.repartition(to).sortWithinPartitions("gram").mapInArrow(share, _PLACE)
+
+
+def overfull_runs(places: DataFrame, tasks: int) -> np.ndarray:
+    """Runs with more than half the places that each of the tasks gets on average: at most ``2 * tasks`` runs."""
+    counts = places.where("doc is null").groupBy("gram").agg(F.sum("span").alias("places"))
+    total = places.where("doc is not null").count()
+    return np.array([r.gram for r in counts.where(F.col("places") * 2 * tasks > total).collect()], np.int64).view(np.uint64)
 
 
 def _copied(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, at_once: int = 1 << 14) -> bytes:
@@ -124,9 +144,11 @@ def _copied(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, at_once: in
     return b"".join(data[repeated_ranges(starts[x], sizes[x])].tobytes() for x in parts)
 
 
-def fragments(docs: DataFrame, length: int = STRING_BYTES, gram: int = GRAM_BYTES) -> DataFrame:
+def fragments(docs: DataFrame, overfull: np.ndarray, length: int = STRING_BYTES, gram: int = GRAM_BYTES) -> DataFrame:
     """``text`` that holds ``n`` whole strings from byte ``at`` on, for each of the documents' runs.
 
+    Fragments are dealt by the hash of their run, but each string of an ``overfull`` run is a
+    fragment of its own, dealt by the hash of the whole string.
     Of equal fragments in a batch only those of the first document go on; the others are known
     to repeat and have no text.
     """
@@ -140,10 +162,17 @@ def fragments(docs: DataFrame, length: int = STRING_BYTES, gram: int = GRAM_BYTE
                 start, n = (span >> _AT_SHIFT) + chunk.offsets[text], span % (1 << _COUNT_BITS)
                 whole = start + n + length - 1 <= chunk.offsets[text + 1]  # else of another text with this id
                 text, span, start, n = text[whole], span[whole], start[whole], n[whole]
+                values, run = chunk.byte_values(), start + (span >> _RUN_SHIFT) % (1 << _RUN_BITS)
+                key = span_hashes(values, run, run + gram)
+                single = np.isin(key, overfull)
+                if single.any():
+                    strings = np.where(single, n, 1)
+                    start = repeated_ranges(start, strings)
+                    text, key, n, single = (np.repeat(x, strings) for x in (text, key, np.where(single, 1, n), single))
                 sizes = n + length - 1
                 doc, version = (chunk.values_of(batch, x)[text] for x in ("doc", "version"))
-                values, run = chunk.byte_values(), start + (span >> _RUN_SHIFT) % (1 << _RUN_BITS)
-                key, content = span_hashes(values, run, run + gram), span_hashes(values, start, start + sizes)
+                content = span_hashes(values, start, start + sizes)
+                key = np.where(single, content, key)
                 order = np.lexsort((doc, content))
                 heads = _heads(content[order])
                 first = np.empty(len(order), np.int64)
@@ -277,8 +306,10 @@ def repeated_spans(parts: DataFrame, length: int = STRING_BYTES) -> DataFrame:
 def without_repeats(docs: DataFrame, folder: str, length: int = STRING_BYTES, gram: int = GRAM_BYTES) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes of every document."""
     rows = keyed(docs)
-    runs = stored(shared_runs(rows, length, gram), folder, "shared-runs").groupBy("doc").agg(F.collect_list("span").alias("spans"))
-    parts = fragments(rows.select("doc", "version", "text").join(runs, "doc"), length, gram)
+    places = stored(shared_runs(rows, length, gram), folder, "shared-runs")
+    overfull = overfull_runs(places, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    runs = places.where("doc is not null").groupBy("doc").agg(F.collect_list("span").alias("spans"))
+    parts = fragments(rows.select("doc", "version", "text").join(runs, "doc"), overfull, length, gram)
     spans = stored(repeated_spans(parts, length), folder, "repeated-spans").groupBy("doc", "version").agg(F.collect_list("at").alias("at"), F.collect_list("n").alias("n"))
 
     release_shuffles(docs.sparkSession)

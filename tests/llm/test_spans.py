@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from llm import debruijn_spans, suffix_spans
 from llm.texts import keyed
@@ -52,6 +53,25 @@ def test_rows_that_repeat_in_other_partitions_count_once(spark, folder):
 
 
 def test_repeated_bytes_go(docs, folder):
+    _check_bytes(docs, folder)
+
+
+def test_strings_around_a_common_run_are_spread(spark, folder):
+    # Made up for the test: every text holds the same 56 bytes between words of its own.
+    passage = "this notice stands in the middle of every single document"[:56]
+    rows = [(i, f"{prose(2 * i, 4)} {passage} {prose(2 * i + 1, 4)}") for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(12)
+    _check_bytes(docs, folder)
+    places = spark.read.parquet(f"{folder}/shared-runs")
+    overfull = suffix_spans.overfull_runs(places, 8)
+    assert 0 < len(overfull) <= 16
+    spans = places.where("doc is not null").groupBy("doc").agg(F.collect_list("span").alias("spans"))
+    largest = lambda runs: suffix_spans.fragments(keyed(docs).join(spans, "doc"), runs).groupBy("gram").count().agg(F.max("count")).first()[0]
+    half_a_task = places.where("doc is not null").count() / 16
+    assert largest(overfull) <= half_a_task < largest(overfull[:0])
+
+
+def _check_bytes(docs, folder):
     seen, expected = {}, {}
     for doc, text in _texts(docs):
         data = text.encode()
