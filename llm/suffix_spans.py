@@ -39,7 +39,7 @@ _SHARED = 1 << 62
 #: Added to all but one of those in a batch: they need no answer and may go to any task.
 _FREE = 1 << 61
 
-#: Runs with so many places are counted, to find those that would overfill a task.
+#: Runs with fewer places than this never overfill a task.
 COMMON_PLACES = 1000
 
 _FRAGMENT = "gram long, doc long, version int, at long, n int, text binary"
@@ -132,7 +132,7 @@ def shared_runs(docs: DataFrame, length: int = STRING_BYTES, gram: int = GRAM_BY
 
 
 def overfull_runs(places: DataFrame, tasks: int) -> np.ndarray:
-    """Runs with more than half the places that each of the tasks gets on average: at most ``2 * tasks`` runs."""
+    """Common runs with more than half the places that each of the tasks gets on average: at most ``2 * tasks`` runs."""
     counts = places.where("doc is null").groupBy("gram").agg(F.sum("span").alias("places"))
     total = places.where("doc is not null").count()
     return np.array([r.gram for r in counts.where(F.col("places") * 2 * tasks > total).collect()], np.int64).view(np.uint64)

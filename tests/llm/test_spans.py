@@ -67,8 +67,7 @@ def test_strings_around_a_common_run_are_spread(spark, folder):
     assert 0 < len(overfull) <= 16
     spans = places.where("doc is not null").groupBy("doc").agg(F.collect_list("span").alias("spans"))
     largest = lambda runs: suffix_spans.fragments(keyed(docs).join(spans, "doc"), runs).groupBy("gram").count().agg(F.max("count")).first()[0]
-    half_a_task = places.where("doc is not null").count() / 16
-    assert largest(overfull) <= half_a_task < largest(overfull[:0])
+    assert largest(overfull) < suffix_spans.COMMON_PLACES < largest(overfull[:0])
 
 
 def _check_bytes(docs, folder):
