@@ -2,6 +2,7 @@
 
 Every window of twenty words is an edge of the graph. Windows are dealt by the least-hashed
 short run of words inside them, which equal windows share, so all copies of an edge meet.
+Windows whose run is too common for one task are dealt one by one, by all of their words.
 Edges that occur once are dropped. Neighbouring edges with the same occurrences form pieces,
 and joins chain pieces that always follow each other into nonbranching paths. Edges are short
 hashes, so each occurrence of a path is verified by the words at its source coordinates; those
@@ -42,16 +43,45 @@ def _unpack(data: np.ndarray) -> np.ndarray:
     return whole.view("<u8").ravel()
 
 
-def edge_runs(docs: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS) -> DataFrame:
+NO_RUNS = np.zeros(0, np.uint64)
+
+
+def overfull_runs(docs: DataFrame, tasks: int, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS) -> np.ndarray:
+    """Runs of words with more different edge runs than each of the tasks gets on average: fewer than ``2 * tasks``.
+
+    A batch leaves out what holds under a quarter of that share in it. So a run that has the
+    whole share keeps three quarters of its count, and half of the share is asked for.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [_runs_of(c, batch, window, gram) for c in chunks(batch.column("text"))]
+            parts = [p for p in parts if len(p[0])]
+            if parts:
+                grams, content = (np.concatenate([p[i] for p in parts]) for i in (0, 5))
+                _, different = np.unique(content, return_index=True)
+                found, times = np.unique(grams[different], return_counts=True)
+                common = times * 4 * tasks > len(different)
+                yield pa.RecordBatch.from_arrays([pa.array([None, *found[common].view(np.int64)], pa.int64()), pa.array([len(different), *times[common]], pa.int64())], ["gram", "times"])
+
+    counts = docs.select("doc", "version", "text").mapInArrow(read, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
+    # The row without a run holds the sum of all; at most ``2 * tasks`` others can have the share.
+    most = counts.orderBy(F.desc("times")).limit(2 * tasks + 1).collect()
+    whole = sum(r.times for r in most if r.gram is None)
+    return np.array([r.gram for r in most if r.gram is not None and r.times * 2 * tasks > whole], np.int64).view(np.uint64)
+
+
+def edge_runs(docs: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS, overfull: np.ndarray = NO_RUNS) -> DataFrame:
     """Consecutive edges that share their least run of words, with that run's hash as ``gram``.
 
+    Each edge of an ``overfull`` run stands alone, with its own hash as ``gram``.
     Of equal runs in a batch only the first goes on; the others are known to stand later and
     have no edges, only their place, under a gram of their own.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [_runs_of(c, batch, window, gram) for c in chunks(batch.column("text"))]
+            parts = [_runs_of(c, batch, window, gram, overfull) for c in chunks(batch.column("text"))]
             parts = [p for p in parts if len(p[0])]
             if not parts:
                 continue
@@ -79,7 +109,7 @@ def edge_runs(docs: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM_WORD
     return docs.select("doc", "version", "text").mapInArrow(read, _RUN)
 
 
-def _runs_of(chunk, batch: pa.RecordBatch, window: int, gram: int) -> tuple[np.ndarray, ...]:
+def _runs_of(chunk, batch: pa.RecordBatch, window: int, gram: int, overfull: np.ndarray = NO_RUNS) -> tuple[np.ndarray, ...]:
     """Gram, document, version, first word, edge count and content hash of each run, and all edges."""
     chunk.find_words(NOT_WHITE)
     words = chunk.word_hashes()
@@ -91,11 +121,12 @@ def _runs_of(chunk, batch: pa.RecordBatch, window: int, gram: int) -> tuple[np.n
     at, text, anchor, edges = at[inside], text[inside], anchor[inside], edges[inside]
     if not len(at):
         return (at,) * 7
-    first = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])]))
+    alone = np.isin(grams[anchor], overfull)
+    first = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1]) | alone[1:]]))
     content = mix(np.add.reduceat(edges, first) ^ mix(edges[first]))
     rows = text[first] + chunk.first_row
     doc, version = (batch.column(x).to_numpy(zero_copy_only=False)[rows] for x in ("doc", "version"))
-    return grams[anchor[first]], doc, version, at[first] - chunk.first[text[first]], np.diff(np.append(first, len(at))), content, edges
+    return np.where(alone[first], edges[first], grams[anchor[first]]), doc, version, at[first] - chunk.first[text[first]], np.diff(np.append(first, len(at))), content, edges
 
 
 def repeated_pieces(runs: DataFrame) -> DataFrame:
@@ -192,7 +223,8 @@ def with_words(docs: DataFrame, spans: DataFrame, window: int) -> DataFrame:
 
 def later_spans(docs: DataFrame, folder: str, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS) -> DataFrame:
     """``doc``, ``version``, ``at``, ``n``: runs of ``n`` windows from word ``at`` that all stand earlier too."""
-    pieces = stored(repeated_pieces(edge_runs(docs, window, gram)), folder, "pieces")
+    overfull = overfull_runs(docs, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), window, gram)
+    pieces = stored(repeated_pieces(edge_runs(docs, window, gram, overfull)), folder, "pieces")
     # Stored first, so that the shuffles of the paths are gone when the texts are shuffled.
     occurrences = stored(paths(pieces.where("gram is not null")), folder, "paths")
     spans = stored(with_words(docs, occurrences, window), folder, "spans")

@@ -52,6 +52,18 @@ def test_rows_that_repeat_in_other_partitions_count_once(spark, folder):
     _check_words(spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), "doc_id long, text string"), folder)
 
 
+def test_windows_around_a_common_run_are_spread(spark, folder):
+    # Made up for the test: every text holds the same 21 words between words of its own.
+    passage = " ".join(f"notice{i}" for i in range(21))
+    rows = [(i, f"{prose(2 * i, 12)} {passage} {prose(2 * i + 1, 12)}") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(12)
+    _check_words(docs, folder)
+    overfull = debruijn_spans.overfull_runs(keyed(docs), 8)
+    assert 0 < len(overfull) < 16
+    edges = lambda runs: debruijn_spans.edge_runs(keyed(docs), overfull=runs).groupBy("gram").agg(F.sum(F.octet_length("edges")).alias("size")).agg(F.max("size")).first()[0]
+    assert edges(overfull) * 4 < edges(overfull[:0])
+
+
 def test_repeated_bytes_go(docs, folder):
     _check_bytes(docs, folder)
 
