@@ -110,6 +110,8 @@ def poll_series(
             "click_time", "click_count", "visible_from", "visible_to",
             F.explode(F.sequence("first", "last")).alias("poll_second"),
         )
+        # Expanded rows are many times what their source's size suggests: too many to broadcast.
+        .hint("merge")
     )
     p = polls.select("poll_id", "as_of", F.unix_seconds("as_of").alias("poll_second"))
     cond = (
@@ -152,27 +154,39 @@ def frame_stats(served: DataFrame) -> DataFrame:
     )
 
 
+def newest_in_second(writes: DataFrame, ttl_seconds: int = SERVING_TTL_SECONDS) -> DataFrame:
+    """The newest second of the per-second table that is visible in each part of each store second:
+    ``poll_second, visible_from, visible_to, newest``.
+
+    Rewrites within the TTL keep a second visible, so the writes of a second merge into spans. Of all
+    spans that cover a whole store second only the newest click time stays; those that begin or end
+    within it keep their bounds. So there are few rows for each store second, however many writes.
+    """
+    ttl = F.expr(f"INTERVAL {ttl_seconds} SECONDS")
+    order = Window.partitionBy("click_time").orderBy("written_at")
+    begins = F.coalesce(F.lag("written_at").over(order) + ttl < F.col("written_at"), F.lit(False))
+    marked = writes.filter(F.col("written_at").isNotNull()).select("click_time", "written_at", begins.cast("int").alias("begins"))
+    numbered = marked.withColumn("span", F.sum("begins").over(order))
+    spans = numbered.groupBy("click_time", "span").agg(F.min("written_at").alias("start"), (F.max("written_at") + ttl).alias("end"))
+    last = F.ceil(F.unix_micros("end") / F.lit(1_000_000)).cast("long") - 1
+    expanded = spans.select("click_time", "start", "end", F.explode(F.sequence(F.unix_seconds("start"), last)).alias("poll_second"))
+    return expanded.groupBy(
+        "poll_second",
+        F.greatest("start", F.timestamp_seconds("poll_second")).alias("visible_from"),
+        F.least("end", F.timestamp_seconds(F.col("poll_second") + 1)).alias("visible_to"),
+    ).agg(F.max("click_time").alias("newest"))
+
+
 def poll_freshness(polls: DataFrame, writes: DataFrame, ttl_seconds: int = SERVING_TTL_SECONDS) -> DataFrame:
     """Per poll: the newest second visible in the per-second table at poll time, and how
     many seconds it lags the poll (null when nothing is visible).
 
-    Each write version is expanded into the whole poll seconds its visibility span
-    touches (at most ``ttl_seconds + 1``), joined with the polls on that second, and
-    tested exactly on ``as_of``; the newest visible second is then a max per poll.
+    Polls are joined with the newest visible seconds of their own second and tested exactly on ``as_of``.
     """
-    versions = serving.interval_versions(writes, ttl_seconds)
-    first = F.unix_seconds("visible_from")
-    last = F.ceil(F.unix_micros("visible_to") / F.lit(1_000_000)).cast("long") - 1
-    expanded = versions.select(
-        "click_time", "visible_from", "visible_to", F.explode(F.sequence(first, last)).alias("poll_second")
-    )
+    shown = newest_in_second(writes, ttl_seconds)
     p = polls.select("poll_id", "as_of", F.unix_seconds("as_of").alias("poll_second"))
-    cond = (
-        (p.poll_second == expanded.poll_second)
-        & (p.as_of >= expanded.visible_from)
-        & (p.as_of < expanded.visible_to)
-    )
-    newest = p.join(expanded, cond, "left").groupBy(p.poll_id, p.as_of).agg(F.max(expanded.click_time).alias("newest"))
+    cond = (p.poll_second == shown.poll_second) & (p.as_of >= shown.visible_from) & (p.as_of < shown.visible_to)
+    newest = p.join(shown, cond, "left").groupBy(p.poll_id, p.as_of).agg(F.max(shown.newest).alias("newest"))
     lag = (F.unix_micros("as_of") - F.unix_micros("newest")) / F.lit(1e6)
     return newest.select("poll_id", "as_of", F.col("newest").alias("newest_visible"), lag.alias("lag_s"))
 

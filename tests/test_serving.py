@@ -114,3 +114,26 @@ def test_trailing_series_rows_come_in_time_order(spark, sf001):
     times = [r.click_time for r in rows]
     assert times == sorted(times) and [r.position for r in rows] == list(range(len(rows)))
     assert 1 <= len(rows) <= 199
+
+
+def test_freshness_joins_few_rows_per_second(spark):
+    # Made-up seconds, each rewritten four times and once more after it had expired.
+    delays = [2.25, 100, 599.5, 1190, 3000]
+    writes = spark.range(300).select("id", F.posexplode(F.array(*map(F.lit, delays))).alias("n", "delay")).select(
+        F.timestamp_seconds(F.col("id") + 1_800_000_000).alias("click_time"), F.lit(1).alias("click_count"),
+        F.timestamp_seconds(F.col("id") + 1_800_000_000 + F.col("delay")).alias("written_at"), (F.col("id") * 5 + F.col("n")).alias("write_id"),
+    )
+    per_second = series.newest_in_second(writes).groupBy("poll_second").count()
+    assert per_second.agg(F.max("count")).first()[0] <= 1 + 2 * len(delays)
+    polls = spark.range(450).select(F.col("id").alias("poll_id"), F.timestamp_seconds(F.col("id") * 9.1 + 1_800_000_000).alias("as_of"))
+    hidden_after = F.col("written_at") + F.expr("INTERVAL 600 SECONDS")
+    expected = polls.join(writes, (F.col("as_of") >= F.col("written_at")) & (F.col("as_of") < hidden_after), "left").groupBy("poll_id").agg(F.max("click_time"))
+    fresh = series.poll_freshness(polls, writes)
+    assert sorted(map(tuple, fresh.select("poll_id", "newest_visible").collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_expanded_series_are_not_broadcast(spark):
+    time = F.timestamp_seconds("id")
+    writes = spark.range(10).select(time.alias("click_time"), F.lit(1).alias("click_count"), time.alias("written_at"), F.col("id").alias("write_id"))
+    polls = spark.range(10).select(F.col("id").alias("poll_id"), time.alias("as_of"))
+    assert "Broadcast" not in series.poll_series(polls, writes)._jdf.queryExecution().sparkPlan().toString()
