@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +71,12 @@ def test_every_minute_gets_equally_many_files(spark, hour, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/arrived").count() == with_many.select("topic", "partition", "offset").distinct().count()
 
 
+def test_replayed_state_stays_in_memory(spark, hour):
+    tables = jobs._replayed_counts(spark, hour)
+    state = Path(tables.removeprefix("file:")).parent / "checkpoint" / "state" / "0" / "0"
+    assert list(state.glob("*.delta")) and not list(state.glob("*.changelog"))
+
+
 def _batch(spark, offsets, partition=0):
     return spark.createDataFrame([("t", partition, o, f"{o}") for o in offsets], "topic string, partition int, offset long, value string")
 
