@@ -77,6 +77,11 @@ def test_replayed_state_stays_in_memory(spark, hour):
     assert list(state.glob("*.delta")) and not list(state.glob("*.changelog"))
 
 
+def test_batch_in_few_partitions_needs_no_shuffle(spark, tmp_path):
+    store.write_batch(spark.range(0, 8, 1, 2), str(tmp_path), "t", 0, rebalance=False)
+    assert [p.name[:10] for p in sorted((tmp_path / "t" / "batch_id=0").iterdir()) if p.name[0] != "."] == ["part-00000", "part-00001"]
+
+
 def _batch(spark, offsets, partition=0):
     return spark.createDataFrame([("t", partition, o, f"{o}") for o in offsets], "topic string, partition int, offset long, value string")
 
