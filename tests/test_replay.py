@@ -71,6 +71,20 @@ def test_every_minute_gets_equally_many_files(spark, hour, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/arrived").count() == with_many.select("topic", "partition", "offset").distinct().count()
 
 
+def test_a_full_minute_is_dealt_to_several_files(spark, tmp_path):
+    # Made up for the test: one minute with 1,000 messages, read by several tasks, and one with 3.
+    second = F.when(F.col("id") < 1000, F.col("id") % 60).otherwise(60)
+    rows = spark.range(1003).select(
+        F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit(None).cast("binary").alias("key"),
+        F.lit(b"x").alias("value"), F.timestamp_seconds(second + 1_800_000_000).alias("timestamp"), F.lit(0).alias("timestamp_type"),
+    )
+    assert stage_by_minute(rows, str(tmp_path), file_messages=250) == 4
+    sizes = {p.name: spark.read.parquet(str(p)).count() for p in (tmp_path / "arrived").glob("*.parquet")}
+    first = min(sizes)[:12]
+    assert len(sizes) == 8 and sum(sizes.values()) == 1003
+    assert all(150 < n < 350 for name, n in sizes.items() if name.startswith(first))
+
+
 def test_replayed_state_stays_in_memory(spark, hour):
     tables = jobs._replayed_counts(spark, hour)
     state = Path(tables.removeprefix("file:")).parent / "checkpoint" / "state" / "0" / "0"
