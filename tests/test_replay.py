@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from clickpulse.plans import dashboard_sql, jobs, live_sql
 from clickpulse.sinks import seen
 from clickpulse.sinks import serving as store
-from clickpulse.sources.replay import stage_by_minute
+from clickpulse.sources.replay import dealt_messages, stage_by_minute
 from clickpulse.sources.tables import read_table
+from clickpulse.streaming import counters as counter_job
 from tests.compare import TABLES, assert_same
 
 
@@ -85,6 +86,29 @@ def test_a_full_minute_is_dealt_to_several_files(spark, tmp_path):
     assert all(150 < n < 350 for name, n in sizes.items() if name.startswith(first))
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_staged_messages_are_shuffled_once(spark, hour):
+    dealt = dealt_messages(read_table(spark, hour, "click_messages"), each=3, tasks=5)
+    assert _plan(dealt).count("Exchange") == 1
+
+
+def test_counters_keep_the_shuffle_width_of_the_session(spark, tmp_path, monkeypatch):
+    # Made up for the test: three clicks in two minutes.
+    rows = spark.range(3).select(
+        F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit(None).cast("binary").alias("key"),
+        F.lit(b"2027-01-15 08:00:00,A,B").alias("value"), F.timestamp_seconds(F.col("id") * 40 + 1_800_000_000).alias("timestamp"), F.lit(0).alias("timestamp_type"),
+    )
+    rows.write.parquet(f"{tmp_path}/click_messages.parquet")
+    widths, write = [], counter_job.write_counter_batch
+    monkeypatch.setattr(counter_job, "write_counter_batch", lambda df, *args: (widths.append(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), write(df, *args)))
+    totals = {r.table_name: r.click_count for r in jobs.serving_table_totals(spark, str(tmp_path)).collect()}
+    assert totals["click_count_by_year"] == totals["click_count_by_interval"] == 3
+    assert set(widths) == {spark.conf.get("spark.sql.shuffle.partitions")}
+
+
 def test_replayed_state_stays_in_memory(spark, hour):
     tables = jobs._replayed_counts(spark, hour)
     state = Path(tables.removeprefix("file:")).parent / "checkpoint" / "state" / "0" / "0"
