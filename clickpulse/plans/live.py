@@ -42,9 +42,9 @@ def split_click_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each non-null message split into its comma-separated fields, JVM style."""
     msgs = clicks.decoded_messages(_messages(spark, tables_dir)).filter(F.col("line").isNotNull())
     fields = wire.split_fields("line")
-    return msgs.select(
+    return clicks.first_copies(msgs.drop("timestamp")).select(
         *clicks.MESSAGE_KEY, F.size(fields).cast("int").alias("n_fields"), fields.alias("fields")
-    ).distinct()
+    )
 
 
 def parse_lenient_time(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from clickpulse.plans import dashboard_sql, jobs, live_sql
+from clickpulse.plans import dashboard_sql, jobs, live, live_sql
 from clickpulse.sinks import seen
 from clickpulse.sinks import serving as store
 from clickpulse.sources.replay import dealt_messages, stage_by_minute
@@ -95,6 +95,11 @@ def test_staged_messages_are_shuffled_once(spark, hour):
     assert _plan(dealt).count("Exchange") == 1
 
 
+def test_texts_are_compared_only_after_they_are_dealt_out(spark, hour):
+    before, after = _plan(live.split_click_fields(spark, hour)).split("Exchange")
+    assert "Aggregate" in before and "Aggregate" not in after
+
+
 def test_counters_keep_the_shuffle_width_of_the_session(spark, tmp_path, monkeypatch):
     # Made up for the test: three clicks in two minutes.
     rows = spark.range(3).select(
