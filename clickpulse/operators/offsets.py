counter_rollup: remove copies of messages where their batches are assigned

Symptom: counter_rollup shuffles every click twice before it counts any, and the counts of a batch are spread over all tasks.
Evidence: over 3.7 million messages it wrote and read 381 MB of shuffle: 111 MB to assign batches, 103 MB to find copies of messages and 54 MB of partial counts.
Fix: keep the offset bucket that messages are dealt out by, so that copies are found in the same tasks, and hash the short lists of batch ranges instead of sorting all messages for the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1457 -> 975 s, shuffle 3.75 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 39 -> 27 s, peak JVM execution memory of a task 503 -> 646 MB; at 6 GB of input CPU 4029 -> 4174 s, shuffle 24.00 -> 16.12 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 29 -> 38 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1141 -> 1257 s, shuffle 3.75 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 28 -> 32 s, peak JVM execution memory of a task 503 -> 646 MB.

@@ -94,6 +94,9 @@ def assign_batches(messages: DataFrame, ranges: DataFrame, bucket: int = OFFSET_
     which it takes the batches that cover its offset (several where ranges overlap).
     Ranges are first clipped to the offsets their partition actually holds (one row per
     partition), so a range over missing offsets is listed nowhere.
+
+    The result keeps the ``bucket``. Messages are dealt out by topic, partition and bucket,
+    so an aggregate whose keys hold these three finds equal rows without another shuffle.
     """
     spans = messages.groupBy("topic", "partition").agg(
         F.min("offset").alias("lo"), (F.max("offset") + 1).alias("hi")
@@ -108,9 +111,11 @@ def assign_batches(messages: DataFrame, ranges: DataFrame, bucket: int = OFFSET_
             F.sequence(F.floor(F.col("start_offset") / bucket), F.floor((F.col("end_offset") - 1) / bucket))
         ).alias("bucket"),
     ).groupBy("topic", "partition", "bucket").agg(F.collect_list("range").alias("ranges"))
+    # A bucket has no more ranges than offsets unless they overlap, so a task can hash its lists instead of sorting its messages.
+    listed = listed.hint("shuffle_hash")
     covering = F.filter("ranges", lambda r: (r.start_offset <= F.col("offset")) & (F.col("offset") < r.end_offset))
     joined = messages.withColumn("bucket", F.floor(F.col("offset") / bucket)).join(listed, ["topic", "partition", "bucket"])
-    return joined.select(*messages.columns, F.explode(covering.getField("batch_id")).alias("batch_id"))
+    return joined.select(*messages.columns, "bucket", F.explode(covering.getField("batch_id")).alias("batch_id"))
 
 
 def partition_skew(messages: DataFrame) -> DataFrame:

@@ -43,8 +43,9 @@ def committed_clicks(spark: SparkSession, tables_dir: str, query_name: str = COU
     """The distinct clicks of each committed micro-batch; a message in several batches is in each."""
     ranges = _committed(spark, tables_dir, query_name).select("topic", "partition", "batch_id", "start_offset", "end_offset")
     batched = offsets.assign_batches(read_table(spark, tables_dir, "click_messages"), ranges)
-    parsed = clicks.parse_messages(batched, "drop", keep=["batch_id"]).filter(F.col("reason").isNull())
-    return parsed.select("batch_id", *clicks.MESSAGE_KEY, "timestamp", *clicks.CLICK_COLUMNS).distinct()
+    parsed = clicks.parse_messages(batched, "drop", keep=["batch_id", "bucket"]).filter(F.col("reason").isNull())
+    # Copies lie in one bucket. With it among the columns they are found where the batches were assigned.
+    return parsed.select("bucket", "batch_id", *clicks.MESSAGE_KEY, "timestamp", *clicks.CLICK_COLUMNS).distinct().drop("bucket")
 
 
 def counter_increment_by_batch(
