@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -151,6 +152,27 @@ def test_seen_offsets_take_about_a_bit_each(spark, tmp_path):
     assert bits <= 400_000 + 2 * seen.BITS
 
 
+def test_counter_batches_are_read_once_and_their_messages_known_later(spark, tmp_path):
+    # Made up for the test: a copy in the same batch, then one in the next; one message is no click.
+    reads = spark.sparkContext.accumulator(0)
+
+    def write(batch_id, offsets):
+        def row(offset):
+            reads.add(1)
+            return "t", 0, offset, None if offset == 7 else bytearray(b"2027-01-15 08:00:00,A,B"), datetime(2027, 1, 15, 8)
+
+        schema = "topic string, partition int, offset long, value binary, timestamp timestamp"
+        batch = spark.createDataFrame(spark.sparkContext.parallelize(offsets, 2).map(row), schema)
+        counter_job.write_counter_batch(batch, batch_id, str(tmp_path), "drop", may_repeat=True)
+
+    write(0, [5, 5, 6, 7, 40_000])
+    assert reads.value == 5
+    write(1, [6, 7, 8, 40_000, 40_001])
+    years = [r.click_count for r in store.read_counters(spark, str(tmp_path)).filter("counter = 'year'").collect()]
+    assert years == [5]
+    assert store.read_quarantine(spark, str(tmp_path)).count() == 1
+
+
 def test_expired_batches_are_deleted(spark, tmp_path):
     table = store.ExpiringBatches(spark, str(tmp_path), store.INTERVAL_TABLE)
     times = spark.range(40).select(F.timestamp_seconds(F.col("id") * 60 + 1_800_000_000).alias("written_at"), F.col("id").cast("int").alias("click_count"))
