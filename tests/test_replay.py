@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickpulse.plans import dashboard_sql, jobs, live, live_sql
+from clickpulse.schemas import STORED_MESSAGE
 from clickpulse.sinks import seen
 from clickpulse.sinks import serving as store
 from clickpulse.sources.replay import dealt_messages, stage_by_minute
@@ -115,6 +116,31 @@ def test_counters_keep_the_shuffle_width_of_the_session(spark, tmp_path, monkeyp
     assert set(widths) == {spark.conf.get("spark.sql.shuffle.partitions")}
 
 
+def test_serving_totals_read_the_topic_only_to_stage_it(spark, tmp_path, monkeypatch):
+    # Made up for the test: a click and its copy, one that came without a time, one that is still stored at the end, and a last message that is no click.
+    reads = spark.sparkContext.accumulator(0)
+    click = b"2027-01-15 08:00:00,A,B"
+    made = [(0, click, 1_800_000_005), (0, click, 1_800_000_005), (1, click, -1), (2, b"2027-01-15 08:01:00,A,B", 1_800_000_061), (3, None, 1_800_000_605)]
+
+    def row(message):
+        reads.add(1)
+        offset, value, second = message
+        return "t", 0, offset, None, value and bytearray(value), datetime.fromtimestamp(second), 0
+
+    messages = spark.createDataFrame(spark.sparkContext.parallelize(made, 2).map(row), STORED_MESSAGE)
+    monkeypatch.setattr(jobs, "read_table", lambda *_: messages)
+    found = {r.table_name: (r.row_count, r.click_count) for r in jobs.serving_table_totals(spark, str(tmp_path)).collect()}
+    # The tables are read at 08:11:00, so only what was written at 08:02:00 is left of the first.
+    assert found["click_raw_data"] == (1, None) and found["click_count_by_year"] == (1, 3)
+    assert reads.value == 2 * len(made)
+
+
+def test_serving_totals_of_an_empty_topic(spark, tmp_path):
+    spark.createDataFrame([], STORED_MESSAGE).write.parquet(f"{tmp_path}/click_messages.parquet")
+    found = jobs.serving_table_totals(spark, str(tmp_path)).collect()
+    assert len(found) == 10 and {(r.row_count, r.click_count or 0) for r in found} == {(0, 0)}
+
+
 def test_replayed_state_stays_in_memory(spark, hour):
     tables = jobs._replayed_counts(spark, hour)
     state = Path(tables.removeprefix("file:")).parent / "checkpoint" / "state" / "0" / "0"
